@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from triagelens.config import AuditConfig
+from triagelens.operators import features as FE
 from triagelens.operators import labeling as L
 from triagelens.operators import reports as R
 from triagelens.session import bounded_broadcast
@@ -188,3 +189,73 @@ def assigned_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
 def flagged_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seeded sample of up to 1000 flagged tickets for the score-versus-time scatter."""
     return R.flagged_sample(_labelled(spark, source_dir))
+
+
+# --- features --------------------------------------------------------------
+
+FEATURE_TABLES = ("severity_lexicon", "priority_scale", "category_weights", "channel_weights")
+
+
+def metadata_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category baseline severity and channel weight of each ticket."""
+    cfg = load_config(spark, source_dir, tables=("category_weights", "channel_weights"))
+    return FE.metadata_weights(read_history(spark, source_dir), cfg)
+
+
+def categorical_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Integer codes of category and channel strings, as the model encodes them."""
+    return FE.categorical_codes(read_history(spark, source_dir))
+
+
+def word_ngrams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Document and occurrence counts of word unigrams and bigrams per text field."""
+    return FE.word_ngrams(read_history(spark, source_dir))
+
+
+def char_ngrams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Document and occurrence counts of character 3- to 5-grams per text field."""
+    return FE.char_ngrams(read_history(spark, source_dir))
+
+
+def _vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
+    history = read_history(spark, source_dir)
+    return FE.tfidf_vocabulary(FE.word_ngrams(history), history.count())
+
+
+def tfidf_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capped subject and description vocabularies with their idf."""
+    return _vocabulary(spark, source_dir)
+
+
+def _tfidf(spark: SparkSession, source_dir: str, field: str) -> DataFrame:
+    vocabulary = FE.collect_vocabulary(_vocabulary(spark, source_dir))
+    weighted = FE.with_tfidf(read_history(spark, source_dir), vocabulary)
+    return weighted.select("Ticket_ID", f"{field}_tfidf.indices", f"{field}_tfidf.values")
+
+
+def tfidf_subject(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalised tf-idf weights of each subject over the subject vocabulary."""
+    return _tfidf(spark, source_dir, "subject")
+
+
+def tfidf_description(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalised sublinear tf-idf weights of each description."""
+    return _tfidf(spark, source_dir, "description")
+
+
+def structured_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twelve structured model features of each labelled ticket."""
+    labelled, _, cfg = labelled_history(spark, source_dir, tables=FEATURE_TABLES)
+    codes = FE.collect_codes(FE.categorical_codes(labelled))
+    return FE.structured_features(labelled, codes, cfg)
+
+
+def feature_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full model input per ticket: structured features then both tf-idf blocks."""
+    labelled, _, cfg = labelled_history(spark, source_dir, tables=FEATURE_TABLES)
+    return FE.feature_vectors(labelled, FE.fit_features(labelled, cfg), cfg)
+
+
+def standard_scale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and population deviation of each structured feature over all labelled rows."""
+    return FE.standard_scale(structured_features(spark, source_dir))
