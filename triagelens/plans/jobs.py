@@ -8,12 +8,16 @@ and so on).  The work itself is done by the DataFrame functions of
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triagelens.config import AuditConfig
 from triagelens.operators import features as FE
 from triagelens.operators import labeling as L
 from triagelens.operators import reports as R
+from triagelens.operators import sampling as SA
 from triagelens.session import bounded_broadcast
 from triagelens.sources.tables import load_config, read_history
 
@@ -259,3 +263,59 @@ def feature_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def standard_scale(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and population deviation of each structured feature over all labelled rows."""
     return FE.standard_scale(structured_features(spark, source_dir))
+
+
+# --- sampling ---
+
+
+def training_split(spark: SparkSession, source_dir: str) -> tuple[DataFrame, FE.FittedFeatures, AuditConfig]:
+    """Labelled history with its ``split`` column and the features fitted for it.
+
+    Codes and vocabularies are fitted on all labelled rows; the moments that
+    standardise the structured features on the training rows only.
+    """
+    labelled, _, cfg = labelled_history(spark, source_dir, tables=FEATURE_TABLES)
+    split = SA.stratified_split(labelled, cfg)
+    fitted = FE.fit_features(labelled, cfg)
+    train = split.where(F.col("split") == "train")
+    moments = FE.collect_moments(FE.standard_scale(FE.structured_features(train, fitted.codes, cfg)))
+    return split, replace(fitted, moments=moments), cfg
+
+
+def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seeded, exact 80/20 split per label class, independent of partitioning."""
+    labelled, _, cfg = labelled_history(spark, source_dir)
+    return SA.stratified_split(labelled, cfg).select("Ticket_ID", "mismatch_label", "split")
+
+
+def class_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class counts, positive-class weight and the size of each class after oversampling."""
+    return SA.class_balance(_labelled(spark, source_dir))
+
+
+def _minority_train(spark: SparkSession, source_dir: str) -> tuple[DataFrame, FE.FittedFeatures, AuditConfig]:
+    split, fitted, cfg = training_split(spark, source_dir)
+    train = split.where(F.col("split") == "train")
+    return train, fitted, cfg
+
+
+def minority_neighbors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest minority neighbours of each minority training row, in scaled space."""
+    train, fitted, cfg = _minority_train(spark, source_dir)
+    sizes = {r["mismatch_label"]: r["n"] for r in train.groupBy("mismatch_label").count().withColumnRenamed(
+        "count", "n").collect()}
+    minority = min(sizes, key=lambda g: (sizes[g], g)) if sizes else 1
+    scaled = FE.scaled_structured(fitted.codes, fitted.moments, cfg)
+    vectors = SA.minority_vectors(train, scaled, minority=minority)
+    return SA.minority_neighbours(vectors, cfg.neighbours)
+
+
+def smote_oversample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training rows plus synthetic minority rows that bring the classes to parity."""
+    train, fitted, cfg = _minority_train(spark, source_dir)
+    scaled = FE.scaled_structured(fitted.codes, fitted.moments, cfg)
+    with_text = FE.with_tfidf(train, fitted.vocabulary)
+    rows = FE.with_feature_array(with_text, fitted, scaled).drop("subject_tfidf", "description_tfidf")
+    synthetic = SA.smote(rows, "features", scaled, cfg)
+    real = rows.select("mismatch_label", "features", F.lit(False).alias("synthetic"))
+    return real.unionByName(synthetic)
