@@ -261,3 +261,16 @@ def fusion_weight_sweep(
         .select("text_weight", "tickets", "mismatches", "mismatch_rate", "agreement_with_assigned")
         .orderBy("text_weight")
     )
+
+
+ABLATION_VARIANTS = ("text_only", "time_only", "fused")
+
+
+def variant_label(variant: str) -> Column:
+    """The mismatch label of one ablation variant, from a labelled row's columns."""
+    inferred, agree = {
+        "text_only": (F.col("text_sev"), F.col("text_sev") == 1),
+        "time_only": (F.col("rt_sev"), F.col("rt_sev") == 1),
+        "fused": (F.col("inferred_severity"), F.col("text_sev") == F.col("rt_sev")),
+    }[variant]
+    return S.mismatch_label((inferred - F.col("assigned_severity")).cast("int"), agree)

@@ -8,17 +8,22 @@ and so on).  The work itself is done by the DataFrame functions of
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagelens.config import AuditConfig
+from triagelens.config import ABLATION_MODEL, AuditConfig, BoostingParams
+from triagelens.operators import evaluation as E
+from triagelens.operators import evidence as V
 from triagelens.operators import features as FE
 from triagelens.operators import labeling as L
+from triagelens.operators import model as M
 from triagelens.operators import reports as R
 from triagelens.operators import sampling as SA
-from triagelens.session import bounded_broadcast
+from triagelens.session import bounded_broadcast, new_run_dir, shared_dir
+from triagelens.sources import exports as X
 from triagelens.sources.tables import load_config, read_history
 
 LABEL_TABLES = ("severity_lexicon", "priority_scale")
@@ -275,6 +280,8 @@ def training_split(spark: SparkSession, source_dir: str) -> tuple[DataFrame, FE.
     standardise the structured features on the training rows only.
     """
     labelled, _, cfg = labelled_history(spark, source_dir, tables=FEATURE_TABLES)
+    shared_dir(spark)
+    labelled = labelled.checkpoint(eager=True)
     split = SA.stratified_split(labelled, cfg)
     fitted = FE.fit_features(labelled, cfg)
     train = split.where(F.col("split") == "train")
@@ -319,3 +326,141 @@ def smote_oversample(spark: SparkSession, source_dir: str) -> DataFrame:
     synthetic = SA.smote(rows, "features", scaled, cfg)
     real = rows.select("mismatch_label", "features", F.lit(False).alias("synthetic"))
     return real.unionByName(synthetic)
+
+
+# --- model, store and whole runs ---
+
+CLASSIFIER_METRICS = ("accuracy", "macro_f1", "recall_consistent", "recall_mismatch")
+
+
+def _store_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A fixed folder per source and output, so a re-run replaces the earlier copy."""
+    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/triagelens/{name}/{key}"
+
+
+def labelled_ticket_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the labelled table to columnar storage (overwriting) and read it back."""
+    path = _store_path(spark, source_dir, "labelled_tickets")
+    X.write_table(_labelled(spark, source_dir), path)
+    return X.read_table_copy(spark, path)
+
+
+def _holdout_metrics(scored: DataFrame) -> DataFrame:
+    return E.classifier_metrics(scored)
+
+
+def trained_audit(
+    spark: SparkSession, source_dir: str, label: str = "mismatch_label", params: BoostingParams | None = None
+) -> tuple[DataFrame, M.TrainedModel, AuditConfig]:
+    """The checkpointed split and the model trained on its training rows.
+
+    The model is fitted once per source and preset: its full state is saved
+    in the shared folder under a key made of the source folder, its history
+    files and the preset, and later jobs on the same source load it instead
+    of refitting (fitting 600 trees is minutes of scheduling alone).
+    """
+    split, fitted, cfg = training_split(spark, source_dir)
+    shared_dir(spark)
+    split = split.checkpoint(eager=True)
+    preset = params or cfg.model
+    files = sorted(read_history(spark, source_dir).inputFiles())
+    key = hashlib.sha1(repr((source_dir.rstrip("/"), files, label, preset)).encode()).hexdigest()[:16]
+    folder = f"{shared_dir(spark)}/triagelens/trained_models/{key}"
+    try:
+        model = M.load(spark, folder)
+    except Exception:
+        model = M.train(split, fitted, cfg, label=label, params=preset)
+        M.save(spark, model, folder)
+    return split, model, cfg
+
+
+def train_mismatch_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on the training split, save the fitted state, report holdout metrics."""
+    split, model, cfg = trained_audit(spark, source_dir)
+    sizes = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    scored = M.score(split.where(F.col("split") == "holdout"), model, cfg)
+    return _holdout_metrics(scored).select(
+        F.lit(sizes.get("train", 0)).cast("bigint").alias("train_rows"),
+        F.lit(sizes.get("holdout", 0)).cast("bigint").alias("holdout_rows"),
+        *CLASSIFIER_METRICS,
+    )
+
+
+def score_with_saved(spark: SparkSession, model_dir: str, source_dir: str) -> DataFrame:
+    """Score labelled history with a model loaded from ``model_dir`` alone."""
+    model = M.load(spark, model_dir)
+    labelled, _, cfg = labelled_history(spark, source_dir, tables=FEATURE_TABLES)
+    return M.score(labelled, model, cfg)
+
+
+def model_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores of every labelled row from the trained state and from its saved copy."""
+    split, model, cfg = trained_audit(spark, source_dir)
+    folder = new_run_dir(spark, "model")
+    M.save(spark, model, folder)
+    labelled = split.drop("split").withColumn("_row", F.monotonically_increasing_id())
+    shared_dir(spark)
+    labelled = labelled.checkpoint(eager=True)
+    before = M.score(labelled, model, cfg).select("_row", "Ticket_ID", "pred_confidence", "pred_mismatch")
+    after = M.score(labelled, M.load(spark, folder), cfg).select(
+        "_row",
+        F.col("pred_confidence").alias("reloaded_confidence"),
+        F.col("pred_mismatch").alias("reloaded_mismatch"),
+    )
+    return before.join(after, "_row").select(
+        "Ticket_ID", "pred_confidence", "reloaded_confidence", "pred_mismatch", "reloaded_mismatch"
+    )
+
+
+def full_audit_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label, store, train, score the holdout, explain flagged rows and save metrics."""
+    run = new_run_dir(spark, "audit")
+    labelled, _, cfg = labelled_history(spark, source_dir, tables=FEATURE_TABLES)
+    X.write_table(labelled, f"{run}/labelled")
+    stored = X.read_table_copy(spark, f"{run}/labelled")
+    split, model, cfg = trained_audit(spark, source_dir)
+    M.save(spark, model, f"{run}/model")
+    scored = M.score(split.where(F.col("split") == "holdout"), model, cfg)
+    X.write_table(scored, f"{run}/holdout_predictions")
+    scored = X.read_table_copy(spark, f"{run}/holdout_predictions")
+    first = V.first_dossiers(V.dossiers(scored, cfg), 100)
+    V.write_dossiers_json(first, f"{run}/dossiers")
+    metrics = E.classifier_metrics(scored)
+    agreement = R.signal_agreement(stored).select("signal_agreement_pairwise")
+    document = metrics.unionByName(agreement, allowMissingColumns=True).agg(
+        *[F.max(c).alias(c) for c in (*CLASSIFIER_METRICS, "signal_agreement_pairwise")]
+    )
+    X.save_metrics(document, f"{run}/output")
+    written = spark.read.schema(V.DOSSIER_SCHEMA).json(f"{run}/dossiers").count()
+    counts = {
+        "tickets": stored.count(),
+        "holdout_rows": scored.count(),
+        "dossiers_written": written,
+    }
+    saved = X.load_metrics(spark, f"{run}/output", f"{run}/model")
+    return saved.select(
+        F.lit(counts["tickets"]).cast("bigint").alias("tickets"),
+        F.lit(counts["holdout_rows"]).cast("bigint").alias("holdout_rows"),
+        "signal_agreement_pairwise",
+        F.lit(counts["dossiers_written"]).cast("bigint").alias("dossiers_written"),
+        *CLASSIFIER_METRICS,
+    )
+
+
+def ablation_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retrain the smaller model once per labelling variant; holdout metrics per variant."""
+    split, fitted, cfg = training_split(spark, source_dir)
+    shared_dir(spark)
+    labelled = split.drop("split").checkpoint(eager=True)
+    tables = []
+    for variant in L.ABLATION_VARIANTS:
+        relabelled = labelled.withColumn("mismatch_label", L.variant_label(variant))
+        resplit = SA.stratified_split(relabelled, cfg).checkpoint(eager=True)
+        model = M.train(resplit, fitted, cfg, params=ABLATION_MODEL)
+        scored = M.score(resplit.where(F.col("split") == "holdout"), model, cfg)
+        tables.append(E.classifier_metrics(scored).select(F.lit(variant).alias("variant"), *CLASSIFIER_METRICS))
+    table = tables[0].unionByName(tables[1]).unionByName(tables[2])
+    run = new_run_dir(spark, "ablation")
+    X.save_ablation_table(table, run)
+    return X.read_csv(spark, f"{run}/ablation_table.csv", X.ABLATION_SCHEMA)
