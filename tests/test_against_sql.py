@@ -9,7 +9,7 @@ import os
 import pytest
 from conftest import assert_same_rows, data_root, duck_for
 
-from triagelens.operators import features_sql, labeling_sql, reports_sql, sampling_sql
+from triagelens.operators import features_sql, labeling_sql, reports_sql, sampling_sql, uploads_sql
 from triagelens.plans import jobs
 
 CASES = {
@@ -48,6 +48,8 @@ CASES = {
     "structured_features": (jobs.structured_features, features_sql.STRUCTURED_FEATURES_SQL),
     "standard_scale": (jobs.standard_scale, features_sql.STANDARD_SCALE_SQL),
     "class_balance": (jobs.class_balance, sampling_sql.CLASS_BALANCE_SQL),
+    "upload_conform": (jobs.upload_conform, uploads_sql.UPLOAD_CONFORM_SQL),
+    "labelled_ticket_store": (jobs.labelled_ticket_store, labeling_sql.PSEUDO_LABELS_SQL),
 }
 
 TABLE_SETS = ("sf0.001", "odd")

@@ -216,13 +216,15 @@ def holdout_logloss(scored: DataFrame, eps: float = 1e-15) -> DataFrame:
     return scored.agg(F.count(F.lit(1)).alias("rows"), F.avg(-F.log(clipped)).alias("logloss"))
 
 
-def prediction_summary(scored: DataFrame) -> DataFrame:
+def prediction_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Tickets per predicted label, each row repeating the batch totals.
 
+    With ``by`` (for example ``upload_id``) every batch gets its own summary.
+
     Per-label counts and batch totals come from one aggregate; the batch
     figures are attached by exploding the label counts, not by a join.
     """
-    agg = scored.agg(
+    agg = scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("pred_mismatch") == 1).alias("predicted_mismatches"),
         F.avg("signal_agreement_pair").alias("signal_agreement"),
@@ -236,6 +238,7 @@ def prediction_summary(scored: DataFrame) -> DataFrame:
         agg.select("*", F.inline(labels))
         .where(F.col("tickets") > 0)
         .select(
+            *by,
             "pred_label",
             "tickets",
             "total",

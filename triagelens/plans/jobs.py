@@ -22,9 +22,10 @@ from triagelens.operators import labeling as L
 from triagelens.operators import model as M
 from triagelens.operators import reports as R
 from triagelens.operators import sampling as SA
+from triagelens.operators import uploads as U
 from triagelens.session import bounded_broadcast, new_run_dir, shared_dir
 from triagelens.sources import exports as X
-from triagelens.sources.tables import load_config, read_history
+from triagelens.sources.tables import load_config, read_history, read_table
 
 LABEL_TABLES = ("severity_lexicon", "priority_scale")
 
@@ -464,3 +465,63 @@ def ablation_study(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ablation")
     X.save_ablation_table(table, run)
     return X.read_csv(spark, f"{run}/ablation_table.csv", X.ABLATION_SCHEMA)
+
+
+# --- uploads ---
+
+STORE_COLUMNS = (
+    "Ticket_ID", "upload_id", "line_no", "Priority_Level", "Issue_Category", "Resolution_Time_Hours", "text_sev",
+    "rt_sev", "inferred_severity", "assigned_severity", "severity_delta", "mismatch_label",
+)
+
+
+def conformed_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted upload lines, typed; the conformed lines and the quarantine are written out."""
+    conformed = U.conform(read_table(spark, source_dir, "ticket_uploads"))
+    run = new_run_dir(spark, "uploads")
+    X.write_table(conformed, f"{run}/conformed_all")
+    conformed = X.read_table_copy(spark, f"{run}/conformed_all")
+    X.write_table(U.quarantine(conformed), f"{run}/quarantine")
+    X.write_table(U.accepted(conformed), f"{run}/tickets")
+    return X.read_table_copy(spark, f"{run}/tickets")
+
+
+def upload_conform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Uploaded lines converted to the ticket schema; failing lines go to quarantine."""
+    return conformed_uploads(spark, source_dir)
+
+
+def labelled_uploads(spark: SparkSession, source_dir: str) -> tuple[DataFrame, AuditConfig]:
+    """Accepted upload lines labelled batch by batch, each with its own category medians."""
+    cfg = load_config(spark, source_dir, tables=FEATURE_TABLES)
+    tickets = conformed_uploads(spark, source_dir)
+    return L.pseudo_labels(tickets, cfg, batch_cols=("upload_id",)), cfg
+
+
+def batch_score_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every accepted upload line with the saved model and explain flagged lines."""
+    _, model, _ = trained_audit(spark, source_dir)
+    labelled, cfg = labelled_uploads(spark, source_dir)
+    scored = M.score(labelled, model, cfg)
+    run = new_run_dir(spark, "batch_scores")
+    X.write_table(scored, f"{run}/scored")
+    scored = X.read_table_copy(spark, f"{run}/scored")
+    export = scored.select("upload_id", "line_no", *E.EXPORT_COLUMNS)
+    export.write.mode("overwrite").partitionBy("upload_id").options(**X.CSV_OPTIONS).csv(f"{run}/predictions")
+    V.write_dossiers_json(V.dossiers(scored.where(F.col("pred_mismatch") == 1), cfg), f"{run}/dossiers")
+    X.write_table(E.prediction_summary(scored, by=("upload_id",)), f"{run}/summary")
+    return export
+
+
+def labelled_ticket_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the labelled uploads into the store of each ticket's latest version."""
+    labelled, _ = labelled_uploads(spark, source_dir)
+    batch = labelled.select(*STORE_COLUMNS, "uploaded_at")
+    path = _store_path(spark, source_dir, "ticket_store")
+    try:
+        store = X.read_table_copy(spark, path)
+    except Exception:
+        store = None
+    merged = U.merge_into_store(store, batch).checkpoint(eager=True)
+    X.write_table(merged, path)
+    return X.read_table_copy(spark, path).select(*STORE_COLUMNS)

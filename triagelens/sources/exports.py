@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 _EMPTY = "\u0000"
 
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
@@ -29,12 +29,12 @@ _CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed, quoted CSV, replacing any earlier copy."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` with a declared schema."""
-    raw = spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine="true", emptyValue=_EMPTY).csv(path)
+    raw = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", emptyValue=_EMPTY).csv(path)
     restored = [
         F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType)
