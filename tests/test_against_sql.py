@@ -11,6 +11,7 @@ from conftest import assert_same_rows, data_root, duck_for
 
 from triagelens.operators import features_sql, labeling_sql, reports_sql, sampling_sql, uploads_sql
 from triagelens.plans import jobs
+from triagelens.streaming import arrivals_sql
 
 CASES = {
     "category_mismatch_rate": (jobs.category_mismatch_rate, reports_sql.CATEGORY_MISMATCH_RATE_SQL),
@@ -50,6 +51,7 @@ CASES = {
     "class_balance": (jobs.class_balance, sampling_sql.CLASS_BALANCE_SQL),
     "upload_conform": (jobs.upload_conform, uploads_sql.UPLOAD_CONFORM_SQL),
     "labelled_ticket_store": (jobs.labelled_ticket_store, labeling_sql.PSEUDO_LABELS_SQL),
+    "arrival_dedup_stream": (jobs.arrival_dedup_stream, arrivals_sql.FIRST_RECEIVED_SQL),
 }
 
 TABLE_SETS = ("sf0.001", "odd")

@@ -25,7 +25,8 @@ from triagelens.operators import sampling as SA
 from triagelens.operators import uploads as U
 from triagelens.session import bounded_broadcast, new_run_dir, shared_dir
 from triagelens.sources import exports as X
-from triagelens.sources.tables import load_config, read_history, read_table
+from triagelens.sources.tables import ARRIVAL_SCHEMA, load_config, read_history, read_table, table_path
+from triagelens.streaming import arrivals as ST
 
 LABEL_TABLES = ("severity_lexicon", "priority_scale")
 
@@ -525,3 +526,57 @@ def labelled_ticket_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     merged = U.merge_into_store(store, batch).checkpoint(eager=True)
     X.write_table(merged, path)
     return X.read_table_copy(spark, path).select(*STORE_COLUMNS)
+
+
+# --- the submission stream ---
+
+ARRIVAL_COLUMNS = tuple(f.name for f in ARRIVAL_SCHEMA.fields)
+SCORED_ARRIVAL_COLUMNS = (
+    "submission_id", "Ticket_ID", "text_sev", "rt_sev", "inferred_severity", "assigned_severity", "severity_delta",
+    "mismatch_label", "pred_mismatch", "pred_confidence", "pred_label", "mismatch_type",
+)
+
+
+def arrivals_path(source_dir: str) -> str:
+    """A glob the file stream source accepts for the arrivals table (a file or a folder of files)."""
+    return f"{source_dir.rstrip('/')}/ticket_arrivals.parquet*"
+
+
+def history_baselines(spark: SparkSession, source_dir: str, cfg: AuditConfig) -> DataFrame:
+    """Category medians of history, fixed before a stream starts."""
+    medians, _ = bounded_broadcast(L.category_median_hours(read_history(spark, source_dir)), cfg.max_broadcast_rows)
+    return medians.select("Issue_Category", medians["median_hours"].alias("baseline_hours"))
+
+
+def _stream_arrivals(spark: SparkSession, source_dir: str) -> str:
+    cfg = load_config(spark, source_dir)
+    run = new_run_dir(spark, "arrivals")
+    ST.dedup_and_count(
+        spark, arrivals_path(source_dir), f"{run}/first_received", f"{run}/hourly",
+        history_baselines(spark, source_dir, cfg), cfg,
+    )
+    return run
+
+
+def arrival_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first-received submission of every ticket, kept by the stream."""
+    run = _stream_arrivals(spark, source_dir)
+    return X.read_table_copy(spark, f"{run}/first_received").select(*ARRIVAL_COLUMNS)
+
+
+def arrival_hourly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly submissions and flags of the de-duplicated stream, by hour of submission."""
+    run = _stream_arrivals(spark, source_dir)
+    return X.read_table_copy(spark, f"{run}/hourly").select(
+        "window_start", "submissions", "flagged", "hidden_crises", "false_alarms"
+    )
+
+
+def score_ticket_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every submission labelled with saved medians and scored with the saved model."""
+    _, model, cfg = trained_audit(spark, source_dir)
+    run = new_run_dir(spark, "scored_arrivals")
+    ST.score_arrivals(
+        spark, arrivals_path(source_dir), run, history_baselines(spark, source_dir, cfg), model, cfg
+    )
+    return X.read_table_copy(spark, f"{run}/scored").select(*SCORED_ARRIVAL_COLUMNS)
