@@ -139,3 +139,26 @@ def test_class_balance_on_odd_rows(spark):
     row = SA.class_balance(df).collect()[0]
     assert (row["consistent_rows"], row["mismatch_rows"], row["balanced_rows"]) == (3, 1, 3)
     assert abs(row["pos_weight"] - 3 / (1 + 1e-9)) < 1e-12
+
+
+def test_ticket_csv_scan_types_and_rejects(spark, tmp_path):
+    # Made-up tickets: one clean, one with missing markers, one unreadable score.
+    path = tmp_path / "tickets.csv"
+    header = "Ticket_ID,Ticket_Subject,Ticket_Description,Issue_Category,Priority_Level,Ticket_Channel," \
+             "Resolution_Time_Hours,Satisfaction_Score,Customer_Email,Customer_Name,Submission_Date,Assigned_Agent"
+    path.write_text(
+        header + "\n"
+        ' TKT-1 ,"Down, again","line one\nline two",Billing,High,Email,1.5e1,4.0,a@example.com,Ann,03/07/2025,A-1\n'
+        "TKT-2,N/A,,null,Low,Chat,  NA ,,b@example.com,Bo,2025-1-2,A-2\n"
+        "TKT-3,x,y,Billing,Low,Chat,3,five,c@example.com,Cy,2025-01-02,A-3\n",
+        encoding="utf-8",
+    )
+    from triagelens.operators.uploads import read_ticket_csv
+
+    rows = {r["Ticket_ID"]: r for r in read_ticket_csv(spark, str(path)).collect()}
+    one, two, three = rows["TKT-1"], rows["TKT-2"], rows["TKT-3"]
+    assert one["reject_reason"] is None and one["Resolution_Time_Hours"] == 15.0 and one["Satisfaction_Score"] == 4
+    assert one["Ticket_Description"] == "line one\nline two" and str(one["Submission_Date"]) == "2025-03-07"
+    assert two["reject_reason"] is None and two["Ticket_Subject"] is None and two["Issue_Category"] is None
+    assert two["Resolution_Time_Hours"] is None and str(two["Submission_Date"]) == "2025-01-02"
+    assert three["reject_reason"] == "unreadable Satisfaction_Score"

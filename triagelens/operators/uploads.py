@@ -104,3 +104,23 @@ def merge_into_store(store: DataFrame | None, batch: DataFrame, key: str = "Tick
     """The store after merging ``batch`` into it (``store`` None for an empty store)."""
     both = batch if store is None else store.unionByName(batch.select(*store.columns))
     return latest_versions(both, key)
+
+
+def read_ticket_csv(spark, path: str) -> DataFrame:
+    """Tickets from headed CSV files, typed by the same rules as uploads.
+
+    Returns the ticket columns plus ``reject_reason`` (null for accepted rows).
+    """
+    from pyspark.sql import types as T
+
+    from triagelens.sources.exports import CSV_OPTIONS
+
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in TICKET_FIELDS])
+    raw = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(path)
+    lines = raw.select(
+        F.lit(None).cast("bigint").alias("upload_id"),
+        F.lit(None).cast("timestamp").alias("uploaded_at"),
+        F.lit(None).cast("int").alias("line_no"),
+        *TICKET_FIELDS,
+    )
+    return conform(lines).drop("upload_id", "uploaded_at", "line_no")
