@@ -203,20 +203,20 @@ def with_tfidf(tickets: DataFrame, vocabulary: dict[str, tuple[tuple[str, float]
 
 
 def with_dense(df: DataFrame, sparse: str, out: str, size: int) -> DataFrame:
-    """Append ``out``: a dense ``array<double>`` of length ``size`` from an indices/values struct."""
+    """Append ``out``: a dense ``array<double>`` of length ``size`` from an indices/values struct.
+
+    Each slot looks its index up in the row's few stored indices; nothing is
+    built per slot, so a row costs ``size`` times its number of stored terms.
+    """
     if size == 0:
         return df.withColumn(out, F.array().cast("array<double>"))
-    lookup = f"{out}__map"
-    return (
-        df.withColumn(lookup, F.map_from_arrays(F.col(sparse)["indices"], F.col(sparse)["values"]))
-        .withColumn(
-            out,
-            F.transform(
-                F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.element_at(F.col(lookup), i), F.lit(0.0))
-            ),
-        )
-        .drop(lookup)
-    )
+    indices, values = F.col(sparse)["indices"], F.col(sparse)["values"]
+
+    def slot(i: Column) -> Column:
+        pos = F.array_position(indices, i).cast("int")
+        return F.when(pos > 0, F.element_at(values, pos)).otherwise(F.lit(0.0))
+
+    return df.withColumn(out, F.transform(F.sequence(F.lit(0), F.lit(size - 1)), slot))
 
 
 # --- structured features -------------------------------------------------------
