@@ -173,10 +173,7 @@ def with_field_tfidf(
     df = with_word_terms(df, text, all_terms)
     df = df.withColumn(
         hits,
-        F.transform(
-            F.filter(F.col(all_terms), lambda t: F.map_contains_key(index_map, t)),
-            lambda t: F.element_at(index_map, t),
-        ),
+        F.filter(F.transform(F.col(all_terms), lambda t: F.try_element_at(index_map, t)), lambda i: i.isNotNull()),
     )
     df = with_term_frequencies(df, hits, counts, "int")
 
