@@ -162,3 +162,45 @@ def test_ticket_csv_scan_types_and_rejects(spark, tmp_path):
     assert two["reject_reason"] is None and two["Ticket_Subject"] is None and two["Issue_Category"] is None
     assert two["Resolution_Time_Hours"] is None and str(two["Submission_Date"]) == "2025-01-02"
     assert three["reject_reason"] == "unreadable Satisfaction_Score"
+
+
+def test_ticket_store_keeps_latest_version_and_is_idempotent(spark):
+    import os
+
+    from conftest import data_root
+
+    from triagelens.operators import uploads as U
+    from triagelens.plans import jobs
+    from triagelens.sources.tables import read_table
+
+    source = os.path.join(data_root(), "odd")
+    first = jobs.labelled_ticket_upsert(spark, source)
+    got = sorted((r["Ticket_ID"], r["upload_id"], r["line_no"]) for r in first.collect())
+    rerun = jobs.labelled_ticket_upsert(spark, source)
+    again = sorted((r["Ticket_ID"], r["upload_id"], r["line_no"]) for r in rerun.collect())
+    assert got == again
+    latest: dict = {}
+    for r in U.accepted(U.conform(read_table(spark, source, "ticket_uploads"))).collect():
+        version = (r["uploaded_at"], r["upload_id"], r["line_no"])
+        if r["Ticket_ID"] not in latest or version > latest[r["Ticket_ID"]]:
+            latest[r["Ticket_ID"]] = version
+    assert got == sorted((k, v[1], v[2]) for k, v in latest.items())
+
+
+def test_streamed_hourly_flags_equal_batch(spark):
+    import os
+
+    from conftest import data_root
+
+    from triagelens.operators import labeling as L
+    from triagelens.plans import jobs
+    from triagelens.sources.tables import load_config, read_table
+    from triagelens.streaming import arrivals as ST
+
+    source = os.path.join(data_root(), "odd")
+    streamed = sorted(map(tuple, jobs.arrival_hourly_flags(spark, source).collect()))
+    cfg = load_config(spark, source)
+    kept = ST.first_received(read_table(spark, source, "ticket_arrivals"))
+    batch = ST.hourly_counts(L.pseudo_labels(kept, cfg, jobs.history_baselines(spark, source, cfg)))
+    want = batch.select("window_start", "submissions", "flagged", "hidden_crises", "false_alarms").collect()
+    assert streamed == sorted(map(tuple, want))
