@@ -149,7 +149,8 @@ def links_within(sets: list[np.ndarray], percent: int, known: tuple[np.ndarray,
 
 def _links_of_cells(cells: DataFrame, docs: DataFrame, shingle: int, percent: int, asking: bool) -> DataFrame:
     """Links (``a``, ``b``) inside each cell; ``cells`` has ``cell``, ``node``, ``label`` and ``asks``."""
-    texts = cells.join(docs.select(F.col("doc_id").alias("node"), "text"), "node")
+    # Merged, not broadcast: the members' ids grow with the corpus and stay off the driver.
+    texts = cells.hint("merge").join(docs.select(F.col("doc_id").alias("node"), "text"), "node")
 
     def compare(table: pa.Table) -> pa.Table:
         nodes, labels, asks, sets = [], [], [], []
