@@ -97,6 +97,8 @@ class BoostingParams:
     min_split_gain: float = 0.05
     seed: int = 42
     max_bins: int = 64
+    # Rows the trees are grown from at most; more are drawn from by a hash of their features.
+    max_fit_rows: int = 40_000
 
 
 # The production model and the smaller one the ablation study retrains per variant.
