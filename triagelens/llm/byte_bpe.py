@@ -3,7 +3,7 @@
 A byte-level BPE tokenizer never merges across a space that stands between two
 other characters, so a text's ids are those of its space-separated units in a
 row.  Units recur, so each worker keeps the ids of those it has met and asks
-the tokenizer only for new ones.  Texts where white space meets white space
+the tokenizer only for new ones, apart from the punctuation that ends them.  Texts where white space meets white space
 around a space go to the tokenizer whole.
 """
 
@@ -12,18 +12,20 @@ from __future__ import annotations
 import functools
 import os
 import re
-
-import numpy as np
+from array import array
 
 # Units a worker remembers at most; further ones are encoded each time they occur.
 REMEMBERED_UNITS = 600_000
+REMEMBERED_ENDINGS = 10_000
 LONGEST_REMEMBERED = 48
 
+# Letters, then punctuation that no contraction or special token can begin in.
+_PUNCTUATED = re.compile(r"(\w+)([^\w\s'<]+)\Z")
 _SPACE_AMONG_SPACES = re.compile(r"\s (?:\s|\Z)")
 
 
 class UnitEncoder(dict):
-    """Maps a space-separated unit to the little-endian 32-bit ids of " " + unit."""
+    """Maps a space-separated unit to the 32-bit ids of " " + unit."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -35,11 +37,20 @@ class UnitEncoder(dict):
             re.search(r"\s", t.content) or t.lstrip or t.rstrip
             for t in self.tokenizer.get_added_tokens_decoder().values()
         )
+        self.endings: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, unit: str) -> bytes:
+        parts = _PUNCTUATED.match(unit)
+        if parts and parts[1].isalpha():
+            word, ending = parts.groups()
+            if ending not in self.endings:
+                if len(self.endings) >= REMEMBERED_ENDINGS:
+                    return self[word] + self.whole(ending)
+                self.endings[ending] = self.whole(ending)
+            return self[word] + self.endings[ending]
         ids = self.whole(" " + unit)
         if len(self) < REMEMBERED_UNITS and len(unit) <= LONGEST_REMEMBERED:
             self[unit] = ids
