@@ -14,6 +14,9 @@ from triagelens.session import new_run_dir
 
 HELD_OUT_REMAINDER = 2
 
+# Rows whose Python values a worker holds at a time.
+ROWS_AT_ONCE = 1000
+
 
 def column(name: str):
     """A column by its exact name, dots and backticks included."""
@@ -37,9 +40,7 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             if types is None:
                 from pyspark.sql.pandas.types import to_arrow_type
 

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from triagelens.llm.batches import add_columns
 
 UNDETERMINED = "und"
-LONGEST_NGRAM = 5
-REMEMBERED_WORDS = 500_000
+LONGEST_NGRAM = 4
+REMEMBERED_WORDS = 200_000
 
 # ASCII but letters separates words; other characters are kept and do no harm.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -53,39 +53,54 @@ class LanguageModel:
             total = entries[same].sum(0) + 0.5 * same.sum()
             logs[same] = np.log((entries[same] + 0.5) / total)
         # Only differences between languages count.
-        self.scores = {g: s for g, s in zip(counts, logs - logs.mean(1, keepdims=True))}
-        self.remembered: dict[str, np.ndarray] = {}
+        self.scores = (logs - logs.mean(1, keepdims=True)).astype(np.float32)
+        self.place = {gram: i for i, gram in enumerate(counts)}
+        self.remembered: dict[str, int] = {}
+        self.remembered_scores = np.zeros((0, len(languages)), np.float32)
 
     def word_score(self, word: str) -> np.ndarray:
-        found = self.scores.get(" " + word)
+        known = self.place.get(" " + word)
+        if known is not None:
+            return self.scores[known]
         for n in range(LONGEST_NGRAM, 0, -1):
-            if found is not None:
-                break
-            known = [self.scores[g] for g in ngrams_of(word, n) if g in self.scores]
-            found = np.mean(known, axis=0) if known else None
-        if found is None:
-            found = np.zeros(len(self.languages))
-        if len(self.remembered) < REMEMBERED_WORDS and len(word) < 64:
-            self.remembered[word] = found
-        return found
+            seen = [self.place[g] for g in ngrams_of(word, n) if g in self.place]
+            if seen:
+                return self.scores[seen].mean(0)
+        return np.zeros(len(self.languages), np.float32)
+
+    def total_score(self, words: list[str]) -> np.ndarray:
+        """The words' scores together; those of new words are remembered while there is room."""
+        new = [w for w in set(words) if w not in self.remembered]
+        total = np.zeros(len(self.languages))
+        if new:
+            room = max(0, REMEMBERED_WORDS - len(self.remembered))
+            new.sort(key=len)
+            if len(self.remembered_scores) < min(REMEMBERED_WORDS, len(self.remembered) + len(new)):
+                grown = np.zeros((min(REMEMBERED_WORDS, 2 * len(self.remembered) + len(new)), len(self.languages)), np.float32)
+                grown[: len(self.remembered_scores)] = self.remembered_scores
+                self.remembered_scores = grown
+            for word in new[:room]:
+                self.remembered_scores[len(self.remembered)] = self.word_score(word)
+                self.remembered[word] = len(self.remembered)
+            if new[room:]:
+                times = Counter(words)
+                for word in new[room:]:
+                    total += times[word] * self.word_score(word)
+        places = [self.remembered[w] for w in words if w in self.remembered]
+        return total + self.remembered_scores[places].sum(0, dtype=float) if places else total
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share; ties go to the first in order."""
         if not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0
-        known = self.remembered.get
-        total = np.zeros(len(self.languages))
-        words = words_of(text)
-        for word, times in Counter(words).items():
-            score = known(word)
-            total += times * (self.word_score(word) if score is None else score)
+        total = self.total_score(words_of(text))
         share = np.exp(total - total.max())
         share /= share.sum()
         best = int(np.argmax(share))
         return self.languages[best], float(share[best])
 
 
-def train(docs: DataFrame, max_documents: int = 20_000, max_entries: int = 200_000, min_count: int = 3) -> LanguageModel:
+def train(docs: DataFrame, max_documents: int = 8_000, max_entries: int = 100_000, min_count: int = 3) -> LanguageModel:
     """Count words and n-grams by language over at most about ``max_documents`` documents.
 
     Documents are drawn by a hash of id and text.  The model keeps the

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from triagelens.llm.batches import add_columns
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 # Sentence ends become line breaks, other ASCII but letters becomes spaces; lengths stay.
 _SENTENCES = bytes(
