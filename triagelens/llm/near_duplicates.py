@@ -147,10 +147,10 @@ def links_within(sets: list[np.ndarray], percent: int, known: tuple[np.ndarray,
     return links
 
 
-def _links_of_cells(cells: DataFrame, docs: DataFrame, shingle: int, percent: int, asking: bool) -> DataFrame:
+def _links_of_cells(cells: DataFrame, texts: DataFrame, shingle: int, percent: int, asking: bool) -> DataFrame:
     """Links (``a``, ``b``) inside each cell; ``cells`` has ``cell``, ``node``, ``label`` and ``asks``."""
     # Merged, not broadcast: the members' ids grow with the corpus and stay off the driver.
-    texts = cells.hint("merge").join(docs.select(F.col("doc_id").alias("node"), "text"), "node")
+    texts = cells.hint("merge").join(texts, "node")
 
     def compare(table: pa.Table) -> pa.Table:
         nodes, labels, asks, sets = [], [], [], []
@@ -217,6 +217,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, text:
     grouped = connected_components(candidates)
     groups = stored(grouped.union(grouped.select("component", "component").distinct()), "near_duplicates")
 
+    # Only members' texts are compared, so the corpus is shuffled once, whatever the groups' sizes.
+    texts = stored(
+        docs.select(F.col("doc_id").alias("node"), "text").join(groups.select("node").hint("merge"), "node", "left_semi"),
+        "near_duplicates",
+    )
+
     # One cell for a group of up to CELL; more cells, sharing some members, for a larger one.
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / CELL).cast("int").alias("cells"))
     sized = stored(groups.join(sizes, "component"), "near_duplicates")
@@ -226,7 +232,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, text:
     cells = sized.select(
         "node", "component", F.explode(F.coalesce(everywhere, F.array(draw.cast("int")))).alias("part")
     ).select(F.struct("component", "part").alias("cell"), "node", F.col("node").alias("label"), F.lit(False).alias("asks"))
-    links = stored(_links_of_cells(cells, docs, shingle, percent, asking=False), "near_duplicates")
+    links = stored(_links_of_cells(cells, texts, shingle, percent, asking=False), "near_duplicates")
 
     large = sized.where("cells > 1")
     if not large.isEmpty():
@@ -252,7 +258,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, text:
         pairs = answering.unionByName(asking).select(
             F.struct("component", "i", "j").alias("cell"), "node", F.col("found").alias("label"), "asks"
         )
-        links = links.union(_links_of_cells(pairs, docs, shingle, percent, asking=True))
+        links = links.union(_links_of_cells(pairs, texts, shingle, percent, asking=True))
 
     components = connected_components(links)
     of_set = members.select("set_id", "node").join(components, "node", "left").select(
