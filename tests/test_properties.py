@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,27 +96,28 @@ def _vectors(spark):
     return spark.createDataFrame(rows, "Ticket_ID string, cell string, vec array<double>"), pts
 
 
-def test_neighbours_match_brute_force(spark):
+@pytest.mark.parametrize("region_vectors", [4_000, 10, 3])
+def test_neighbours_match_brute_force(spark, region_vectors):
     vectors, pts = _vectors(spark)
-    got = SA.minority_neighbours(vectors, k=5).collect()
     by_row: dict = {}
-    for r in got:
-        by_row.setdefault(r["Ticket_ID"], []).append((r["rank"], r["distance"]))
+    for r in SA.minority_neighbours(vectors, k=5, region_vectors=region_vectors).collect():
+        by_row.setdefault(r["Ticket_ID"], []).append((r["rank"], r["distance"], r["neighbour_id"]))
     arr = np.array(pts)
     for i in range(len(pts)):
         d = np.sqrt(((arr - arr[i]) ** 2).sum(axis=1))
-        d = np.delete(d, i)
-        want = sorted(d)[:5]
-        have = [dist for _, dist in sorted(by_row[f"V{i:03d}"])]
-        assert np.allclose(have, want), i
-
-
-def test_neighbour_blocks_stay_bounded(spark):
-    vectors, _ = _vectors(spark)
-    nbrs = SA.distinct_vector_neighbours(vectors, k=5, block_vectors=10)
-    per_vec = nbrs.groupBy("vec").agg(F.max("rank").alias("k")).collect()
-    assert len(per_vec) == 40
-    assert all(1 <= r["k"] <= 5 for r in per_vec)
+        want = sorted((round(float(d[j]), 9), f"V{j:03d}") for j in range(len(pts)) if j != i)[:5]
+        have = [(round(dist, 9), name) for _, dist, name in sorted(by_row[f"V{i:03d}"])]
+        assert have == want, i
+
+
+def test_neighbours_of_a_ticket_with_several_rows(spark):
+    rows = [("A", [0.0]), ("A", [0.0]), ("A", [1.0]), ("B", [0.0]), ("C", [5.0])]
+    vectors = spark.createDataFrame(rows, "Ticket_ID string, vec array<double>")
+    found: dict = {}
+    for r in SA.minority_neighbours(vectors, k=3).collect():
+        found.setdefault((r["Ticket_ID"], r["ticket_row"]), set()).add((r["neighbour_id"], r["neighbour_row"]))
+    assert len(found) == 5
+    assert all(len(others) == 3 and row not in others for row, others in found.items())
 
 
 def test_smote_reaches_parity(spark):
