@@ -18,6 +18,9 @@ from triagelens.llm.packing import document_pieces, pack
 from triagelens.llm.queries import SEQUENCE_TOKENS, TOKENIZER, TOXIC_FROM
 from triagelens.sources.tables import table_path
 
+# Fewer than when packing runs alone, as its workers share memory with what earlier stages left.
+REMEMBERED_WORDS = 150_000
+
 
 def _as_before(kept: DataFrame, docs: DataFrame) -> DataFrame:
     return kept.select(*[column(c) for c in docs.columns])
@@ -50,7 +53,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents' token ids and their places in training sequences."""
-    pieces = document_pieces(docs.select("doc_id", "text"), tokenizer_path(TOKENIZER), 2, SEQUENCE_TOKENS)
+    pieces = document_pieces(
+        docs.select("doc_id", "text"), tokenizer_path(TOKENIZER), 2, SEQUENCE_TOKENS, remembered=REMEMBERED_WORDS
+    )
     return pack(pieces, SEQUENCE_TOKENS)
 
 

@@ -23,6 +23,12 @@ def column(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as Python workers outlive the task that needed it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def add_columns(
     df: DataFrame,
     fields: list[T.StructField],
@@ -52,6 +58,7 @@ def add_columns(
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in kept] + made, names=kept + [f.name for f in fields]
             )
+        release_memory()
 
     return df.mapInArrow(run, schema)
 

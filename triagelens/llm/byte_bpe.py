@@ -3,8 +3,9 @@
 A byte-level BPE tokenizer never merges across a space that stands between two
 other characters, so a text's ids are those of its space-separated units in a
 row.  Units recur, so each worker keeps the ids of those it has met and asks
-the tokenizer only for new ones, apart from the punctuation that ends them.  Texts where white space meets white space
-around a space go to the tokenizer whole.
+the tokenizer only for new ones, apart from the punctuation that ends them.
+Texts where white space meets white space around a space go to the tokenizer
+whole.
 """
 
 from __future__ import annotations
@@ -27,11 +28,12 @@ _SPACE_AMONG_SPACES = re.compile(r"\s (?:\s|\Z)")
 class UnitEncoder(dict):
     """Maps a space-separated unit to the 32-bit ids of " " + unit."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_UNITS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.most = remembered
         self.tokenizer = Tokenizer.from_file(path)
         self.by_units = not any(
             re.search(r"\s", t.content) or t.lstrip or t.rstrip
@@ -52,7 +54,7 @@ class UnitEncoder(dict):
                 self.endings[ending] = self.whole(ending)
             return self[word] + self.endings[ending]
         ids = self.whole(" " + unit)
-        if len(self) < REMEMBERED_UNITS and len(unit) <= LONGEST_REMEMBERED:
+        if len(self) < self.most and len(unit) <= LONGEST_REMEMBERED:
             self[unit] = ids
         return ids
 
@@ -67,9 +69,9 @@ class UnitEncoder(dict):
 
 
 @functools.lru_cache(maxsize=2)
-def unit_encoder(path: str) -> UnitEncoder:
+def unit_encoder(path: str, remembered: int = REMEMBERED_UNITS) -> UnitEncoder:
     """One encoder per worker process and tokenizer file."""
-    return UnitEncoder(path)
+    return UnitEncoder(path, remembered)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

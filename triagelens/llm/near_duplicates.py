@@ -218,8 +218,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, text:
     groups = stored(grouped.union(grouped.select("component", "component").distinct()), "near_duplicates")
 
     # Only members' texts are compared, so the corpus is shuffled once, whatever the groups' sizes.
+    # The ids are hashed, being small beside the texts that meet them, and the texts need no sorting.
     texts = stored(
-        docs.select(F.col("doc_id").alias("node"), "text").join(groups.select("node").hint("merge"), "node", "left_semi"),
+        docs.select(F.col("doc_id").alias("node"), "text").join(groups.select("node").hint("shuffle_hash"), "node", "left_semi"),
         "near_duplicates",
     )
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triagelens.llm.batches import add_columns, stored
-from triagelens.llm.byte_bpe import unit_encoder
+from triagelens.llm.byte_bpe import REMEMBERED_UNITS, unit_encoder
 from triagelens.session import join_small
 
 GROUPS = 192
@@ -168,13 +168,20 @@ def lookup_rows(runs: list[Run], first_sequence: int) -> np.ndarray:
 
 
 def document_pieces(
-    docs: DataFrame, tokenizer: str, end_id: int, capacity: int, text: str = "text", with_ids: bool = True
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    capacity: int,
+    text: str = "text",
+    with_ids: bool = True,
+    remembered: int = REMEMBERED_UNITS,
 ) -> DataFrame:
     """The token pieces of each document, each ending in ``end_id``.
 
     Documents over ``capacity`` are cut; the first piece takes the odd rest, the
     others are full.  Adds ``piece``, ``start``, ``length``, ``ids_crc32`` and, on
     request, ``ids``.  Null and empty texts consist of ``end_id`` alone.
+    A worker keeps the ids of up to ``remembered`` words, about 250 bytes each.
     """
     piece = [
         T.StructField("piece", T.IntegerType()),
@@ -185,7 +192,7 @@ def document_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def compute(batch):
-        encoder = unit_encoder(tokenizer)
+        encoder = unit_encoder(tokenizer, remembered)
         out = []
         for value in batch.column(text):
             ids = encoder.encode(value.as_py()) + end
