@@ -9,6 +9,7 @@ chances, ``1 - prod(1 - p)``, and the document's label trains both together.
 from __future__ import annotations
 
 import math
+from array import array
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -76,7 +77,7 @@ def fit(
     or with one label only, every sentence gets that label.
     """
     number: dict[bytes, int] = {}
-    words, sentence_ends, document_ends, labels = [], [0], [0], []
+    words, sentence_ends, document_ends, labels = array("i"), [0], [0], []
     for text, label in zip(texts, toxic):
         for sentence in sentences_of(text)[1]:
             found = set(sentence.split())
@@ -90,7 +91,7 @@ def fit(
     share = float(labels.mean()) if len(labels) else 0.0
     if share in (0.0, 1.0):
         return SentenceModel({}, -30.0 if not share else 30.0)
-    words = np.array(words, np.int32)
+    words = np.frombuffer(words, np.int32)
     sentence_of = np.repeat(np.arange(len(sentence_ends) - 1), np.diff(sentence_ends))
     document_of = np.repeat(np.arange(len(labels)), np.diff(document_ends))
 
@@ -115,11 +116,12 @@ def fit(
     place = np.cumsum(telling) - 1
 
     # Each sentence's telling n-grams, once for every distinct word that has them.
-    lengths = np.diff(gram_ends)[words]
+    of_word = np.bincount(word_of_gram[telling[gram_of]], minlength=len(number))
+    gram_of = place[gram_of[telling[gram_of]]]
+    lengths = of_word[words]
     within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    feature = gram_of[np.repeat(gram_ends[words], lengths) + within]
-    sentence = np.repeat(sentence_of, lengths)[telling[feature]]
-    feature = place[feature[telling[feature]]]
+    feature = gram_of[np.repeat((np.cumsum(of_word) - of_word)[words], lengths) + within]
+    sentence = np.repeat(sentence_of, lengths)
 
     weights, bias = np.zeros(len(names)), math.log(share / (1 - share)) - 3.0
     m, v = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
