@@ -93,7 +93,7 @@ def with_term_frequencies(df: DataFrame, terms: str, out: str, element_type: str
     )
     empty = F.array().cast(f"array<struct<term:{element_type},tf:int>>")
     return (
-        df.withColumn(srt, F.array_sort(F.col(terms)))
+        df.withColumn(srt, F.sort_array(F.col(terms)))
         .withColumn(starts, F.when(n > 0, start_expr))
         .withColumn(out, F.when(n > 0, runs).otherwise(empty))
         .drop(srt, starts)

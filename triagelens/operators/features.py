@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -162,35 +164,42 @@ def collect_vocabulary(vocab: DataFrame) -> dict[str, tuple[tuple[str, float], .
 def with_field_tfidf(
     df: DataFrame, text: str, out: str, terms: tuple[tuple[str, float], ...], sublinear: bool
 ) -> DataFrame:
-    """Append ``out`` = ``struct<indices, values>``: L2-normalised tf-idf of the
-    vocabulary terms of column ``text``, indices ascending."""
+    """Append ``out`` = ``struct<indices, values, dense>``: L2-normalised tf-idf of
+    the vocabulary terms of column ``text``.
+
+    ``indices`` (ascending) and ``values`` hold the terms found, ``dense`` one
+    weight per vocabulary term.  Spark ML's count vectoriser looks terms up by hash.
+    """
     if not terms:
-        empty = F.struct(F.array().cast("array<int>").alias("indices"), F.array().cast("array<double>").alias("values"))
+        no_weights = F.array().cast("array<double>")
+        empty = F.struct(
+            F.array().cast("array<int>").alias("indices"), no_weights.alias("values"), no_weights.alias("dense")
+        )
         return df.withColumn(out, empty)
-    index_map = S.literal_map([(t, i) for i, (t, _) in enumerate(terms)])
     idf = F.array(*[F.lit(float(w)) for _, w in terms])
-    all_terms, hits, counts, weights, norm = (f"{out}__{k}" for k in ("terms", "hits", "counts", "weights", "norm"))
-    df = with_word_terms(df, text, all_terms)
-    df = df.withColumn(
-        hits,
-        F.filter(F.transform(F.col(all_terms), lambda t: F.try_element_at(index_map, t)), lambda i: i.isNotNull()),
-    )
-    df = with_term_frequencies(df, hits, counts, "int")
+    all_terms, counts, weights, norm = (f"{out}__{k}" for k in ("terms", "counts", "weights", "norm"))
+    counter = CountVectorizerModel.from_vocabulary([t for t, _ in terms], inputCol=all_terms, outputCol=counts)
+    df = counter.transform(with_word_terms(df, text, all_terms)).withColumn(counts, vector_to_array(counts))
 
-    def tf(x: Column) -> Column:
-        raw = x["tf"].cast("double")
-        return F.lit(1.0) + F.log(raw) if sublinear else raw
+    def weight(tf: Column, idf: Column) -> Column:
+        return F.when(tf > 0, ((F.lit(1.0) + F.log(tf)) if sublinear else tf) * idf).otherwise(F.lit(0.0))
 
-    df = df.withColumn(weights, F.transform(F.col(counts), lambda x: tf(x) * F.element_at(idf, x["term"] + 1)))
+    df = df.withColumn(weights, F.zip_with(F.col(counts), idf, weight))
     df = df.withColumn(norm, F.sqrt(F.aggregate(F.col(weights), F.lit(0.0), lambda acc, w: acc + w * w)))
+    found = F.filter(F.sequence(F.lit(0), F.lit(len(terms) - 1)), lambda i: F.get(F.col(counts), i) > 0)
+
+    def scaled(w: Column) -> Column:
+        return F.when(F.col(norm) > 0, w / F.col(norm)).otherwise(F.lit(0.0))
+
     df = df.withColumn(
         out,
         F.struct(
-            F.transform(F.col(counts), lambda x: x["term"]).alias("indices"),
-            F.transform(F.col(weights), lambda w: w / F.col(norm)).alias("values"),
+            found.alias("indices"),
+            F.transform(found, lambda i: scaled(F.get(F.col(weights), i))).alias("values"),
+            F.transform(F.col(weights), scaled).alias("dense"),
         ),
     )
-    return df.drop(all_terms, hits, counts, weights, norm)
+    return df.drop(all_terms, counts, weights, norm)
 
 
 def with_tfidf(tickets: DataFrame, vocabulary: dict[str, tuple[tuple[str, float], ...]]) -> DataFrame:
@@ -199,23 +208,6 @@ def with_tfidf(tickets: DataFrame, vocabulary: dict[str, tuple[tuple[str, float]
     return with_field_tfidf(df, "Ticket_Description", "description_tfidf", vocabulary.get("description", ()), True)
 
 
-def with_dense(df: DataFrame, sparse: str, out: str, size: int) -> DataFrame:
-    """Append ``out``: a dense ``array<double>`` of length ``size`` from an indices/values struct.
-
-    Each slot looks its index up in the row's few stored indices; nothing is
-    built per slot, so a row costs ``size`` times its number of stored terms.
-    """
-    if size == 0:
-        return df.withColumn(out, F.array().cast("array<double>"))
-    indices, values = F.col(sparse)["indices"], F.col(sparse)["values"]
-
-    def slot(i: Column) -> Column:
-        pos = F.array_position(indices, i).cast("int")
-        return F.when(pos > 0, F.element_at(values, pos)).otherwise(F.lit(0.0))
-
-    return df.withColumn(out, F.transform(F.sequence(F.lit(0), F.lit(size - 1)), slot))
-
-
 # --- structured features -------------------------------------------------------
 
 
@@ -313,18 +305,12 @@ def raw_structured(codes, cfg: AuditConfig = DEFAULT_CONFIG) -> Column:
     return F.array(*[F.coalesce(cols[c], F.lit(float("nan"))) for c in STRUCTURED_FEATURES])
 
 
-def with_feature_array(df: DataFrame, fitted: FittedFeatures, structured: Column, out: str = "features") -> DataFrame:
+def with_feature_array(df: DataFrame, structured: Column, out: str = "features") -> DataFrame:
     """Append ``out``: structured features, then dense subject and description tf-idf weights.
 
     ``df`` must carry ``subject_tfidf`` and ``description_tfidf`` (see :func:`with_tfidf`).
     """
-    s = len(fitted.vocabulary.get("subject", ()))
-    d = len(fitted.vocabulary.get("description", ()))
-    df = with_dense(df, "subject_tfidf", f"{out}__s", s)
-    df = with_dense(df, "description_tfidf", f"{out}__d", d)
-    return df.withColumn(out, F.concat(structured, F.col(f"{out}__s"), F.col(f"{out}__d"))).drop(
-        f"{out}__s", f"{out}__d"
-    )
+    return df.withColumn(out, F.concat(structured, F.col("subject_tfidf.dense"), F.col("description_tfidf.dense")))
 
 
 def fit_features(labelled: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> FittedFeatures:
@@ -338,7 +324,7 @@ def fit_features(labelled: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG) -> Fitt
 def feature_vectors(labelled: DataFrame, fitted: FittedFeatures, cfg: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
     """``Ticket_ID, features``: the full dense input vector, missing structured values as NaN."""
     with_text = with_tfidf(labelled, fitted.vocabulary)
-    return with_feature_array(with_text, fitted, raw_structured(fitted.codes, cfg)).select("Ticket_ID", "features")
+    return with_feature_array(with_text, raw_structured(fitted.codes, cfg)).select("Ticket_ID", "features")
 
 
 # --- persistence of the fitted state ---------------------------------------------
