@@ -222,3 +222,19 @@ def test_url_rules_and_reputation(spark):
         5: ("good.com", "/de/", None, "allow"),
         6: ("sub.good.com", "", None, "allow"),
     }
+
+
+def test_hosts_without_labelled_pages_are_judged_by_their_domain_or_suffix(spark):
+    bad = [(f"{h}.bad.com", True) for h in "ab"] * 40 + [("x.worse", True), ("y.worse", True)] * 40 + [("10.0.7.9", True)] * 60
+    fine = [(f"site{i}.com", i % 4 == 0) for i in range(40)] * 20
+    outcomes = spark.createDataFrame(bad + fine, "host string, bad boolean")
+    urls = {
+        "new.bad.com": "block", "a.bad.com": "block", "new.bad.com:8080": "block", "new.worse": "block", "site1.com": "allow",
+        "new.site1.com": "allow", "new.com": "allow", "new.org": "allow", "10.0.7.9": "block", "10.1.7.9": "allow",
+    }
+    pages = spark.createDataFrame([(f"http://{h}/",) for h in urls], "url string")
+    assert {r["host"]: r["verdict"] for r in judge_urls(pages, outcomes, []).collect()} == urls
+    # A host with a clean record of its own stays, whatever its domain's.
+    mixed = spark.createDataFrame(bad * 20 + fine + [("fine.bad.com", False)] * 200, "host string, bad boolean")
+    pages = spark.createDataFrame([("http://fine.bad.com/",), ("http://new.bad.com/",)], "url string")
+    assert [r["verdict"] for r in judge_urls(pages, mixed, []).orderBy("host").collect()] == ["allow", "block"]

@@ -3,7 +3,8 @@
 Labelled pages give each host a rate of bad pages.  Hosts with few of them say
 little, so the rate is shrunk: a host's towards its registered domain's, the
 domain's towards its suffix's, the suffix's towards all pages', each time by a
-beta prior.  A page is blocked if even the lower bound of that rate is high.
+beta prior.  A page is blocked if even the lower bound of that rate is high.  A
+host without labelled pages is judged by the nearest level that has some.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triagelens.llm.batches import column
+from triagelens.llm.batches import column, stored
 from triagelens.session import join_small
 
 
@@ -51,43 +52,54 @@ def rule_column(rules: list[UrlRule], field: str):
 
 
 def _levels(host):
-    labels = F.split(host, "\\.")
-    return F.array_join(F.slice(labels, F.greatest(-F.size(labels), F.lit(-2)), 2), "."), F.element_at(labels, -1)
-
-
-def host_reputation(outcomes: DataFrame, strength: float = 10.0, bound: float = 1.645) -> DataFrame:
-    """Per host of ``outcomes`` (``host``, ``bad``): the lower bound of its shrunk rate of bad pages.
-
-    ``strength`` is the prior's weight in pages at each level and ``bound`` the
-    standard deviations below the posterior mean.  The registered domain is taken
-    as the last two labels, the suffix as the last.
+    """Registered domain and suffix of a host; a numeric address belongs to neither but its own."""
+    name = F.regexp_replace(host, ":[0-9]*$", "")
+    labels = F.split(name, "\\.")
+    numeric = name.rlike("^[0-9.]+$|^\\[")
+    domain = F.array_join(F.slice(labels, F.greatest(-F.size(labels), F.lit(-2)), 2), ".")
+    return F.when(numeric, name).otherwise(domain), F.when(numeric, name).otherwise(F.element_at(labels, -1))
+
+
+def reputations(
+    outcomes: DataFrame, strength: float = 10.0, bound: float = 1.645
+) -> tuple[DataFrame, DataFrame, DataFrame, float]:
+    """Lower bounds of the shrunk rates of bad pages in ``outcomes`` (``host``, ``bad``).
+
+    Returns them by ``host``, ``domain`` and ``suffix``, each with ``above``, the
+    bound one level up, and the bound of all pages.  ``strength`` is the prior's
+    weight in pages at each level and ``bound`` the standard deviations below the
+    posterior mean.  The registered domain is taken as the last two labels, the
+    suffix as the last.
     """
     domain, suffix = _levels(F.col("host"))
-    hosts = (
+    counted = (
         outcomes.where("host <> '' and bad is not null")
         .groupBy("host")
         .agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("k"))
         .select("host", domain.alias("domain"), suffix.alias("suffix"), "n", "k")
     )
-    domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n_d"), F.sum("k").alias("k_d"))
-    suffixes = domains.groupBy("suffix").agg(F.sum("n_d").alias("n_s"), F.sum("k_d").alias("k_s"))
-    total = suffixes.agg(F.sum("n_s").alias("n"), F.sum("k_s").alias("k")).first()
-    overall = (total["k"] or 0) / max(total["n"] or 0, 1)
-
-    def shrunk(k, n, towards):
-        return (F.col(k) + strength * towards) / (F.col(n) + strength)
-
-    by_suffix = suffixes.select("suffix", shrunk("k_s", "n_s", F.lit(overall)).alias("suffix_rate"))
-    by_domain = join_small(domains, by_suffix, ["suffix"]).select(
-        "domain", shrunk("k_d", "n_d", F.col("suffix_rate")).alias("domain_rate")
-    )
-    mean = shrunk("k", "n", F.col("domain_rate"))
-    return (
-        join_small(hosts, by_domain, ["domain"])
-        .withColumn("rate", mean)
-        .withColumn("lower", F.col("rate") - bound * F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + strength + 1)))
-        .select("host", "n", "rate", "lower")
-    )
+    hosts = stored(counted, "url_reputation")
+    domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+    suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+    total = hosts.agg(F.sum("n").alias("n"), F.sum("k").alias("k")).first()
+    n = total["n"] or 0
+    overall = (total["k"] or 0) / max(n, 1)
+    overall_lower = overall - bound * (overall * (1 - overall) / (n + strength + 1)) ** 0.5
+
+    def shrunk(level, towards, above):
+        rate = (F.col("k") + strength * towards) / (F.col("n") + strength)
+        spread = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + strength + 1))
+        return level.withColumn("rate", rate).withColumn("lower", F.col("rate") - bound * spread).withColumn("above", above)
+
+    def below(level, upper, key):
+        rates = upper.select(key, F.col("rate").alias("upper_rate"), F.col("lower").alias("upper_lower"))
+        return shrunk(join_small(level, rates, [key]), F.col("upper_rate"), F.col("upper_lower"))
+
+    by_suffix = shrunk(suffixes, F.lit(overall), F.lit(overall_lower))
+    by_domain = below(domains, by_suffix, "suffix")
+    by_host = below(hosts, by_domain, "domain")
+    levels = (("host", by_host), ("domain", by_domain), ("suffix", by_suffix))
+    return *(level.select(key, "n", "rate", "lower", "above") for key, level in levels), overall_lower
 
 
 def judge_urls(
@@ -95,11 +107,23 @@ def judge_urls(
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, the ``rule`` that fits and a ``verdict``.
 
-    Without a rule, hosts whose lower bound exceeds ``max_lower`` are blocked.
-    Hosts without labelled pages, and URLs without a host, are allowed.
+    Without a rule, hosts whose lower bound exceeds ``max_lower`` are blocked.  A
+    host without labelled pages has its domain's bound, a domain without them its
+    suffix's, and a suffix without them that of all pages.  URLs without a host
+    are allowed.
     """
-    blocked = host_reputation(outcomes).where(F.col("lower") > max_lower).select(F.col("host").alias("blocked_host"))
-    ruled = with_host_and_path(pages, url).withColumn("rule", rule_column(rules, "name"))
-    reputed = join_small(ruled, blocked, F.col("host") == F.col("blocked_host"))
-    by_reputation = F.when(F.col("blocked_host").isNotNull(), "block").otherwise("allow")
-    return reputed.withColumn("verdict", F.coalesce(rule_column(rules, "verdict"), by_reputation)).drop("blocked_host")
+    *levels, overall = reputations(outcomes)
+    domain, suffix = _levels(F.col("host"))
+    judged = with_host_and_path(pages, url).withColumn("rule", rule_column(rules, "name"))
+    found = []
+    for name, key, level in zip(("host", "domain", "suffix"), (F.col("host"), domain, suffix), levels):
+        # Only those judged unlike the level above need a row; all others share its verdict.
+        is_bad = F.col("lower") > max_lower
+        unlike = level.where(is_bad != (F.col("above") > max_lower)).select(
+            F.col(name).alias(f"_{name}"), is_bad.alias(f"_{name}_bad")
+        )
+        judged = join_small(judged, unlike, key == F.col(f"_{name}"))
+        found += [f"_{name}", f"_{name}_bad"]
+    bad = F.coalesce(*[F.col(c) for c in found[1::2]], F.lit(overall > max_lower)) & (F.col("host") != "")
+    by_reputation = F.when(bad, "block").otherwise("allow")
+    return judged.withColumn("verdict", F.coalesce(rule_column(rules, "verdict"), by_reputation)).drop(*found)
