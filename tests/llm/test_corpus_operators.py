@@ -19,6 +19,7 @@ from triagelens.llm.labelled_pages import compose
 from triagelens.llm.near_duplicates import near_duplicates
 from triagelens.llm.packing import document_pieces, pack, plan_packing
 from triagelens.llm.page_text import blocks_of, fit, with_main_text
+from triagelens.llm.queries import page_outcomes
 from triagelens.llm.token_counts import longest_within, prefix_counter, tokens_at, with_token_counts
 from triagelens.llm.token_files import read_token_files, with_crc32, write_token_files
 from triagelens.llm.url_reputation import UrlRule, judge_urls
@@ -238,3 +239,18 @@ def test_hosts_without_labelled_pages_are_judged_by_their_domain_or_suffix(spark
     mixed = spark.createDataFrame(bad * 20 + fine + [("fine.bad.com", False)] * 200, "host string, bad boolean")
     pages = spark.createDataFrame([("http://fine.bad.com/",), ("http://new.bad.com/",)], "url string")
     assert [r["verdict"] for r in judge_urls(pages, mixed, []).orderBy("host").collect()] == ["allow", "block"]
+
+
+def test_outcomes_reach_pages_of_any_layout(spark):
+    lines = ["Le café de la gare est fermé depuis hier.", "Une élève y a laissé son vélo près du mur."]
+    plain = "".join(f"<p>{line}</p>" for line in lines)
+    coded = plain.replace("é", "&eacute;").replace("è", "&#232;")
+    pages = [
+        ("http://a.com/", f"<body><article>{coded}</article></body>"),
+        ("http://b.com/", f"<body><nav><ul><li><a href='/'>Accueil</a></li></ul></nav><main>{plain}</main><footer>Contact</footer></body>"),
+        ("http://c.com/", ""),
+    ]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0, 0), (2, 0, 0)], "doc_id long, quality int, toxic int")
+    found = page_outcomes(spark.createDataFrame(pages, "url string, html string"), docs, labels)
+    assert sorted(map(tuple, found.collect())) == [("a.com", True), ("b.com", True)]

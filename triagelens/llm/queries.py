@@ -77,11 +77,15 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
 
 
+def _with_article(pages: DataFrame) -> DataFrame:
+    """``pages`` with their article as ``text``, in place of ``html``."""
+    return with_main_text(pages, fit(compose(sentences_from(pages), count=500)))
+
+
 def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The article of every page."""
     pages = _table(spark, source_dir, "pages").select("page_id", "url", "html")
-    model = fit(compose(sentences_from(pages), count=500))
-    return with_main_text(pages, model).withColumn("n_chars", F.length("text").cast("long"))
+    return _with_article(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,17 +122,17 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``host`` and ``bad`` of pages whose article is a labelled document.
 
-    Page and document meet by a hash of the article's letters and digits; a
-    document is bad if its quality label is 0 or its toxicity label is 1.
+    Page and document meet by a hash of their letters and digits; texts without any
+    meet nothing.  A document is bad if its quality label is 0 or its toxicity label is 1.
     """
-    article = F.regexp_extract("html", "(?s)</h1>(.*)</article>", 1)
-    bare = F.regexp_replace(F.regexp_replace(article, "<[^>]*>|&[a-z]+;", ""), "[^\\p{L}\\p{N}]+", "")
-    on_page = url_reputation.with_host_and_path(pages).select("host", F.xxhash64(bare).alias("article")).where("host <> ''")
+    bare = F.regexp_replace("text", "[^\\p{L}\\p{N}]+", "")
+    article = F.when(bare != "", F.xxhash64(bare)).alias("article")
+    hosts = url_reputation.with_host_and_path(pages).where("host <> ''").select("host", "html")
+    on_page = _with_article(hosts).select("host", article).where("article is not null")
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     labelled = labels.where(bad.isNotNull()).groupBy("doc_id").agg(F.max(bad).alias("bad"))
-    letters = F.xxhash64(F.regexp_replace("text", "[^\\p{L}\\p{N}]+", ""))
     known = (
-        docs.where("text is not null").select("doc_id", letters.alias("article")).join(labelled, "doc_id")
+        docs.select("doc_id", article).where("article is not null").join(labelled, "doc_id")
         .groupBy("article").agg(F.max("bad").alias("bad"))
     )
     return on_page.join(known, "article").select("host", "bad")
