@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from triagelens.config import DEFAULT_CONFIG
 from triagelens.functions.text import with_term_frequencies, with_word_terms
+from triagelens.operators.boosting import bounded_rows
 from triagelens.operators import sampling as SA
 from triagelens.sources import exports as X
 
@@ -206,3 +207,10 @@ def test_streamed_hourly_flags_equal_batch(spark):
     batch = ST.hourly_counts(L.pseudo_labels(kept, cfg, jobs.history_baselines(spark, source, cfg)))
     want = batch.select("window_start", "submissions", "flagged", "hidden_crises", "false_alarms").collect()
     assert streamed == sorted(map(tuple, want))
+
+
+def test_bounded_rows_keep_the_share_of_equal_rows(spark):
+    rows = spark.range(0, 6000, 1, 4).selectExpr("if(id % 3 = 0, array(1D, 2D), array(double(id), 0D)) AS features", "int(id % 2) AS label")
+    x, y = bounded_rows(rows, "features", "label", 1500)
+    assert len(x) == len(y) and 1300 < len(x) < 1700
+    assert 0.28 < (x[:, 1] == 2).mean() < 0.39
