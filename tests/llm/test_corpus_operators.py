@@ -191,6 +191,17 @@ def test_language_of_unseen_texts(spark):
     assert language.train(docs.limit(0)).predict("text") == ("und", 0.0)
 
 
+def test_rare_language_is_learnt_beside_a_common_one(spark):
+    draw = random.Random(6)
+    parts = {"aa": ["tion", "the", "ing"], "bb": ["keit", "und", "sch"]}
+    langs = ["aa"] * 3000 + ["bb"] * 20
+    rows = [(i, " ".join("".join(draw.choices(parts[g], k=3)) for _ in range(30)), g) for i, g in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs, max_documents=20, max_entries=40)
+    assert model.languages == ["aa", "bb"] and 40 <= len(model.place) <= 80
+    assert [model.predict(t)[0] for t in ("thetioning ingthe", "undkeitsch schund")] == ["aa", "bb"]
+
+
 def test_quality_measures_equal_brute_force(spark, texts):
     docs = [*texts, "a b c a b c x\na b c\n\n \na b c", "# $ x | y"]
     rows = host_quality.judge_documents(frame(spark, docs).selectExpr("*", "if(doc_id % 2 = 0, null, 'h') AS source")).collect()

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triagelens.llm.batches import add_columns
+from triagelens.llm.batches import ROWS_AT_ONCE, add_columns, release_memory, stored
+from triagelens.session import join_small
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -101,23 +102,23 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, max_documents: int = 8_000, max_entries: int = 100_000, min_count: int = 3) -> LanguageModel:
-    """Count words and n-grams by language over at most about ``max_documents`` documents.
+    """Count words and n-grams by language over at most about ``max_documents`` documents of each.
 
-    Documents are drawn by a hash of id and text.  The model keeps the
-    ``max_entries`` commonest entries found ``min_count`` times or more.  Rows
-    without a language or text teach nothing.
+    Documents are drawn by a hash of id and text.  The model keeps about the
+    ``max_entries`` commonest entries of each language among those found
+    ``min_count`` times or more in all, so a rare language is learnt as well as a
+    common one.  Rows without a language or text teach nothing.
     """
-    labelled = docs.where("lang is not null and text is not null").select(
-        F.col("lang").cast("string").alias("lang"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)).alias("draw")
-    )
-    total = labelled.count()
-    drawn = labelled.where(F.col("draw") < int(1_000_000 * min(1.0, max_documents / max(total, 1))))
+    labelled = docs.where("lang is not null and text is not null").select(F.col("lang").cast("string").alias("lang"), "doc_id", "text")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
+    drawn = join_small(labelled, sizes, "lang", "inner").where(draw * F.col("documents") < 1_000_000 * max_documents)
     schema = "lang string, gram string, n long"
 
     def count(batches):
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             by_language: dict[str, Counter] = {}
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 by_language.setdefault(lang, Counter()).update(words_of(text))
@@ -133,17 +134,35 @@ def train(docs: DataFrame, max_documents: int = 8_000, max_entries: int = 100_00
                     [pa.array([lang] * len(grams)), pa.array(list(grams)), pa.array(list(grams.values()), pa.int64())],
                     names=["lang", "gram", "n"],
                 )
+        release_memory()
 
-    counted = drawn.select("lang", "text").mapInArrow(count, schema).groupBy("gram", "lang").agg(F.sum("n").alias("n"))
-    entries = (
-        counted.groupBy("gram")
-        .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-        .where(F.col("total") >= min_count)
-        .orderBy(F.desc("total"), "gram")
-        .limit(max_entries)
-        .toLocalIterator()
+    counts = drawn.select("lang", "text").mapInArrow(count, schema).groupBy("gram", "lang").agg(F.sum("n").alias("n"))
+    by_gram = counts.groupBy("gram").agg(
+        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by")
     )
-    languages = sorted(r["lang"] for r in drawn.select("lang").distinct().collect())
+    found = stored(by_gram.where(F.col("total") >= min_count), "language")
+
+    # Per language, the count from which entries are kept, and the share kept of those with just that count.
+    levels = found.select(F.explode("by").alias("lang", "n")).groupBy("lang", "n").agg(F.count("*").alias("entries"))
+    kept: dict[str, int] = {}
+    least: dict[str, tuple[int, float]] = {}
+    for row in levels.orderBy("lang", F.desc("n")).toLocalIterator():
+        room = max_entries - kept.get(row["lang"], 0)
+        if room > 0:
+            least[row["lang"]] = row["n"], min(1.0, room / row["entries"])
+            kept[row["lang"]] = kept.get(row["lang"], 0) + row["entries"]
+    languages = sorted(least)
+    if not languages:
+        return LanguageModel([], {})
+    limits = docs.sparkSession.createDataFrame([(least,)], "least map<string, struct<n: long, share: double>>")
+
+    def is_common(lang, n):
+        limit = F.col("least")[lang]
+        drawn_gram = F.pmod(F.xxhash64("gram"), F.lit(1_000_000)) < 1_000_000 * limit["share"]
+        return (n > limit["n"]) | ((n == limit["n"]) & drawn_gram)
+
+    common = found.crossJoin(F.broadcast(limits)).where(F.size(F.map_filter("by", is_common)) > 0)
+    entries = common.select("gram", "by").toLocalIterator()
     return LanguageModel(languages, {r["gram"]: [r["by"].get(lang, 0) for lang in languages] for r in entries})
 
 
