@@ -33,9 +33,14 @@ def without_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no text, or no letter in it."""
-    found = language.with_language(docs, language.train(docs))
-    return _as_before(found.where(F.col("lang_pred") != language.UNDETERMINED), docs)
+    """Drop documents without text or without a letter in it; any other stays, whatever its language.
+
+    If no document names its language there is nothing to learn, and the same ones are dropped.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return _as_before(language.with_language(docs, model).where(F.col("lang_pred") != language.UNDETERMINED), docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import in_a_language
 from triagelens.llm import decontamination, host_quality, language, toxicity
 from triagelens.llm.byte_bpe import tokenizer_path, unit_encoder
 from triagelens.llm.labelled_pages import compose
@@ -202,6 +203,11 @@ def test_rare_language_is_learnt_beside_a_common_one(spark):
     assert [model.predict(t)[0] for t in ("thetioning ingthe", "undkeitsch schund")] == ["aa", "bb"]
 
 
+def test_texts_stay_if_no_document_names_its_language(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in in_a_language(spark, docs, "").collect()) == [1, 4]
+
+
 def test_quality_measures_equal_brute_force(spark, texts):
     docs = [*texts, "a b c a b c x\na b c\n\n \na b c", "# $ x | y"]
     rows = host_quality.judge_documents(frame(spark, docs).selectExpr("*", "if(doc_id % 2 = 0, null, 'h') AS source")).collect()
