@@ -44,10 +44,22 @@ def in_a_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, and one row of each id."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    kept = docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    """Keep one row of each group of near copies, that with the smallest id, and every row without an id.
+
+    Rows are told apart by id and text, so different texts under one id are judged each by itself.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    named = keyed.where("doc_id is not null")
+    found = near_duplicates(named.select(F.col("row_key").alias("doc_id"), "text"))
+    copies = stored(
+        found.where(~F.col("kept")).select(F.col("doc_id").alias("copy_key"), "component_id").distinct(), "copies"
+    )
+    members = copies.union(copies.select("component_id", "component_id").distinct())
+    known = members.join(named.select("row_key", "doc_id"), F.col("copy_key") == F.col("row_key"))
+    first = known.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key"))["row_key"].alias("first_key"))
+    dropped = members.join(first, "component_id").where("copy_key <> first_key").select("copy_key")
+    kept = named.join(dropped, F.col("row_key") == F.col("copy_key"), "left_anti").dropDuplicates(["doc_id", "row_key"])
+    return _as_before(kept.unionByName(keyed.where("doc_id is null")), docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from corpus_pipeline import in_a_language
+from corpus_pipeline import in_a_language, without_near_duplicates
 from triagelens.llm import decontamination, host_quality, language, toxicity
 from triagelens.llm.byte_bpe import tokenizer_path, unit_encoder
 from triagelens.llm.labelled_pages import compose
@@ -75,6 +75,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_stay(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    rows = [(1, one), (2, two), (2, one + " more"), (2, three), (2, three), (5, two), (None, one), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter(map(tuple, without_near_duplicates(spark, docs, "").collect()))
+    assert kept == Counter([(1, one), (2, two), (2, three), (None, one), (None, one)])
+
+
 def test_passages_equal_brute_force(spark, texts):
     draw = random.Random(9)
     source = sentence(draw, 40)
