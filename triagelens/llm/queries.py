@@ -9,17 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triagelens.llm import decontamination, host_quality, language, toxicity, url_reputation
-from triagelens.llm.batches import held_out
+from triagelens.llm import decontamination, host_quality, language, toxicity, url_reputation, vector_codes
+from triagelens.llm.batches import held_out, stored
 from triagelens.llm.byte_bpe import tokenizer_path
+from triagelens.llm.chat_format import chat_text, format_conversations, learned_text, read_turns
 from triagelens.llm.labelled_pages import compose, sentences_from
 from triagelens.llm.near_duplicates import near_duplicates
 from triagelens.llm.packing import document_pieces, pack
 from triagelens.llm.page_text import fit, with_main_text
+from triagelens.llm.ranked_search import search
 from triagelens.llm.token_counts import with_token_counts
 from triagelens.llm.token_files import read_token_files, with_crc32, write_token_files
 from triagelens.llm.url_reputation import UrlRule, judge_urls
-from triagelens.session import new_run_dir
+from triagelens.session import join_small, new_run_dir
 from triagelens.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -145,3 +147,41 @@ def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict"
     )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Training text of every conversation, read back: its turns, and what a model learns to write."""
+    formatted = format_conversations(conversations).select(
+        "conv_id", chat_text("segments").alias("chat"), learned_text("segments").alias("learned")
+    )
+    turns = formatted.select("conv_id", "chat", "learned", read_turns("chat").alias("turns"))
+    line_pairs = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return turns.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(line_pairs, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("chat").cast("long").alias("formatted_chars"),
+    )
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as 16 bytes, with what the code loses of it and of all vectors with its label."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.fit_codebooks(vectors)
+    coded = stored(vector_codes.with_codes(vectors, books).drop("embedding"), "vector_codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    same_label = F.col("label").eqNullSafe(F.col("of_label"))
+    return join_small(coded, by_label, same_label).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents most like each benchmark item, by the terms they share."""
+    return search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), most=20)
