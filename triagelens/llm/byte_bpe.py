@@ -4,21 +4,28 @@ A byte-level BPE tokenizer never merges across a space that stands between two
 other characters, so a text's ids are those of its space-separated units in a
 row.  Units recur, so each worker keeps the ids of those it has met and asks
 the tokenizer only for new ones, apart from the punctuation that ends them.
-Texts where white space meets white space around a space go to the tokenizer
-whole.
+All new units of a batch are encoded in one go, as one text, and told apart by
+the tokens that begin with a space.  Texts where white space meets white space
+around a space go to the tokenizer whole.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 from array import array
 
-# Units a worker remembers at most; further ones are encoded each time they occur.
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Units a worker remembers at most; further ones are encoded anew in each batch.
 REMEMBERED_UNITS = 600_000
-REMEMBERED_ENDINGS = 10_000
 LONGEST_REMEMBERED = 48
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 # Letters, then punctuation that no contraction or special token can begin in.
 _PUNCTUATED = re.compile(r"(\w+)([^\w\s'<]+)\Z")
@@ -39,33 +46,63 @@ class UnitEncoder(dict):
             re.search(r"\s", t.content) or t.lstrip or t.rstrip
             for t in self.tokenizer.get_added_tokens_decoder().values()
         )
-        self.endings: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, unit: str) -> bytes:
-        parts = _PUNCTUATED.match(unit)
-        if parts and parts[1].isalpha():
-            word, ending = parts.groups()
-            if ending not in self.endings:
-                if len(self.endings) >= REMEMBERED_ENDINGS:
-                    return self[word] + self.whole(ending)
-                self.endings[ending] = self.whole(ending)
-            return self[word] + self.endings[ending]
-        ids = self.whole(" " + unit)
-        if len(self) < self.most and len(unit) <= LONGEST_REMEMBERED:
-            self[unit] = ids
+    def _ids_of(self, units: list[str]) -> dict[str, bytes]:
+        """The ids of units that neither are empty nor begin with white space."""
+        if not units:
+            return {}
+        joined = self.tokenizer.encode_batch_fast([" " + " ".join(units)], add_special_tokens=False)[0].ids
+        ids = np.array(joined, "<u4")
+        starts = np.flatnonzero(self.opens[ids]) * 4
+        if len(starts) != len(units):
+            return {unit: self.whole(" " + unit) for unit in units}
+        raw, ends = ids.tobytes(), [*starts[1:].tolist(), len(ids) * 4]
+        return {unit: raw[a:b] for unit, a, b in zip(units, starts.tolist(), ends)}
+
+    def _new(self, units: list[str]) -> list[bytes]:
+        """The ids of units not remembered; their words are, while there is room."""
+        parted = [None if unit.isalpha() else _PUNCTUATED.match(unit) for unit in units]
+        parted = [parts.groups() if parts and parts[1].isalpha() else (unit, "") for unit, parts in zip(units, parted)]
+        endings = {ending: self.whole(ending) for ending in {ending for _, ending in parted}}
+        words = {word for word, _ in parted}.difference(self)
+        spaced = {word for word in words if not word or word[0].isspace()}
+        found = self._ids_of(list(words - spaced)) | {word: self.whole(" " + word) for word in spaced}
+        ids = [(found.get(word) or self[word]) + endings[ending] for word, ending in parted]
+        short = (word for word in found if len(word) <= LONGEST_REMEMBERED)
+        self.update((word, found[word]) for word in itertools.islice(short, max(0, self.most - len(self))))
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        if not self.by_units or _SPACE_AMONG_SPACES.search(text):
-            return self.whole(text)
-        first, *rest = text.split(" ")
-        return self.whole(first) + b"".join([self[unit] for unit in rest])
+    def encode_all(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text's closed by ``end_id``, and where each text begins and ends."""
+        values = [text or "" for text in texts.to_pylist()]
+        by_units = [self.by_units and not _SPACE_AMONG_SPACES.search(text) for text in values]
+        # No space stands before a text's first unit; a text that is not split is all first unit.
+        first = [self.whole(text.split(" ", 1)[0] if split else text) for text, split in zip(values, by_units)]
+        split = pc.split_pattern(pa.array([v if s else "" for v, s in zip(values, by_units)], pa.large_string()), " ")
+        coded = split.values.dictionary_encode()
+        units = coded.dictionary.to_pylist()
+        ids = list(map(self.get, units))
+        new = [at for at, known in enumerate(ids) if known is None]
+        for at, found in zip(new, self._new([units[at] for at in new])):
+            ids[at] = found
+
+        entries = [*ids, *first, np.array([end_id], "<u4").tobytes()]
+        sizes = np.fromiter(map(len, entries), np.int64, len(entries)) // 4
+        begins = np.cumsum(sizes) - sizes
+        starts = split.offsets.to_numpy().astype(np.int64)
+        order = coded.indices.to_numpy().astype(np.int64)
+        order[starts[:-1]] = len(ids) + np.arange(len(first))
+        order = np.insert(order, starts[1:], len(entries) - 1)
+        ends = np.cumsum(sizes[order])
+        place = np.repeat(begins[order] - ends + sizes[order], sizes[order]) + np.arange(ends[-1] if len(ends) else 0)
+        last = starts[1:] + np.arange(len(first))
+        return np.frombuffer(b"".join(entries), "<u4")[place], np.append(0, ends[last])
 
 
 @functools.lru_cache(maxsize=2)

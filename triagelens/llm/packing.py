@@ -189,20 +189,18 @@ def document_pieces(
         T.StructField("length", T.LongType()),
         T.StructField("ids_crc32", T.LongType()),
     ] + [T.StructField("ids", T.ArrayType(T.IntegerType()))] * with_ids
-    end = np.array([end_id], "<u4").tobytes()
 
     def compute(batch):
-        encoder = unit_encoder(tokenizer, remembered)
+        all_ids, ends = unit_encoder(tokenizer, remembered).encode_all(batch.column(text), end_id)
         out = []
-        for value in batch.column(text):
-            ids = encoder.encode(value.as_py()) + end
-            total = len(ids) // 4
+        for first, last in zip(ends, ends[1:]):
+            ids, total = all_ids[first:last], int(last - first)
             cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
             pieces = []
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                row = {"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[4 * a : 4 * b])}
+                row = {"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b])}
                 if with_ids:
-                    row["ids"] = np.frombuffer(ids[4 * a : 4 * b], "<u4").astype(np.int32)
+                    row["ids"] = ids[a:b].astype(np.int32)
                 pieces.append(row)
             out.append(pieces)
         return [out]

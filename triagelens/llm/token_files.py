@@ -45,24 +45,20 @@ def write_token_files(
     Null ids come first; rows that repeat an id stand together, ordered by text.
     Null and empty texts consist of ``end_id`` alone.
     """
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches):
         encoder, file_no, start = unit_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 some = batch.slice(first, 1000)
-                ids = [encoder.encode(text.as_py()) + end for text in some.column("text")]
-                ends = np.cumsum([0] + [len(x) // 4 for x in ids])
+                ids, ends = encoder.encode_all(some.column("text"), end_id)
                 yield pa.RecordBatch.from_arrays(
                     [
                         some.column("doc_id"),
-                        pa.array(np.full(len(ids), file_no, np.int32)),
+                        pa.array(np.full(some.num_rows, file_no, np.int32)),
                         pa.array(start + ends[:-1]),
                         pa.array(np.diff(ends)),
-                        pa.ListArray.from_arrays(
-                            ends.astype(np.int32), np.frombuffer(b"".join(ids), "<u4").astype(np.int32)
-                        ),
+                        pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32)),
                     ],
                     names=FILE_SCHEMA.names,
                 )
