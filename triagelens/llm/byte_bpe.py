@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Units a worker remembers at most; further ones are encoded anew in each batch.
-REMEMBERED_UNITS = 600_000
+REMEMBERED_UNITS = 500_000
 LONGEST_REMEMBERED = 48
 # How byte-level vocabularies write a space.
 SPACE = "\u0120"
