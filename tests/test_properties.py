@@ -4,18 +4,24 @@ on small rows the tests build, odd rows included."""
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import numpy as np
 import pytest
+from conftest import data_root
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triagelens.config import DEFAULT_CONFIG
 from triagelens.functions.text import with_term_frequencies, with_word_terms
-from triagelens.operators.boosting import bounded_rows
 from triagelens.operators import sampling as SA
+from triagelens.operators.boosting import bounded_rows
+from triagelens.plans import jobs
 from triagelens.sources import exports as X
+from triagelens.sources import versions
+from triagelens.sources.tables import read_table
+from triagelens.streaming import arrivals as ST
 
 STRINGS = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("text", T.StringType())])
 
@@ -210,7 +216,86 @@ def test_streamed_hourly_flags_equal_batch(spark):
 
 
 def test_bounded_rows_keep_the_share_of_equal_rows(spark):
-    rows = spark.range(0, 6000, 1, 4).selectExpr("if(id % 3 = 0, array(1D, 2D), array(double(id), 0D)) AS features", "int(id % 2) AS label")
-    x, y = bounded_rows(rows, "features", "label", 1500)
-    assert len(x) == len(y) and 1300 < len(x) < 1700
-    assert 0.28 < (x[:, 1] == 2).mean() < 0.39
+    rows = spark.range(0, 6000, 1, 4).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    drawn = [r["id"] for r in bounded_rows(rows, 1500).collect()]
+    assert 1300 < len(drawn) < 1700 and bounded_rows(rows, 6000).count() == 6000
+    assert 0.28 < drawn.count(-1) / len(drawn) < 0.39
+
+
+def test_ticket_csv_finds_fields_by_header(spark, tmp_path):
+    # Made-up tickets: columns in another order, a missing, a repeated and an unknown one, an empty file.
+    (tmp_path / "7.csv").write_text('Assigned_Agent,Ticket_ID,Ticket_Subject\r\nA-1,TKT-1," a ""b"", c"\r\n', "utf-8")
+    (tmp_path / "8.csv").write_text("\ufeffTicket_Subject,Extra,Ticket_ID,Ticket_ID\nx,e,TKT-2,no\ny,e,,no\n", "utf-8")
+    (tmp_path / "9.csv").write_text("", "utf-8")
+    from triagelens.operators.uploads import read_ticket_csv
+
+    found = read_ticket_csv(spark, str(tmp_path))
+    got = {tuple(r) for r in found.select("upload_id", "Ticket_ID", "Ticket_Subject", "Assigned_Agent", "reject_reason").collect()}
+    assert got == {
+        (7, "TKT-1", ' a "b", c', "A-1", None), (8, "TKT-2", "x", None, None), (8, None, "y", None, "missing Ticket_ID"),
+    }
+
+
+def test_versions_change_only_when_published(spark, tmp_path):
+    root = str(tmp_path / "store")
+    assert versions.current_version(spark, root) is None
+    first = versions.write_version(root, lambda folder: spark.range(3).write.parquet(folder))
+    assert versions.current_version(spark, root) is None
+    versions.publish(spark, root, first)
+    versions.write_version(root, lambda folder: spark.range(5).write.parquet(folder))
+    assert spark.read.parquet(versions.current_version(spark, root)).count() == 3
+    second = versions.write_version(root, lambda folder: spark.range(7).write.parquet(folder))
+    versions.publish(spark, root, second)
+    assert spark.read.parquet(versions.current_version(spark, root)).count() == 7
+
+
+def test_only_a_missing_path_counts_as_absent(spark, tmp_path):
+    assert versions.read_if_present(lambda: spark.read.parquet(str(tmp_path / "none"))) is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        versions.read_if_present(lambda: spark.read.parquet(str(tmp_path / "broken")))
+
+
+@pytest.mark.parametrize("stop_after_write", (False, True))
+def test_stream_goes_on_after_a_stop(spark, tmp_path, monkeypatch, stop_after_write):
+    arrivals = read_table(spark, os.path.join(data_root(), "odd"), "ticket_arrivals")
+    folder, root = str(tmp_path / "arrivals"), str(tmp_path / "stream")
+    # Copies of a ticket end up in different files, later receipts often first.
+    arrivals.repartitionByRange(5, F.desc("received_at")).write.parquet(folder)
+    write, calls = X.write_table, []
+
+    def stopped(df, path):
+        calls.append(path)
+        if len(calls) != 3:
+            return write(df, path)
+        if stop_after_write:
+            write(df, path)
+        raise RuntimeError("stopped on purpose")
+
+    monkeypatch.setattr(X, "write_table", stopped)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        ST.keep_first_received(spark, folder, root, files_per_trigger=1)
+    kept = ST.keep_first_received(spark, folder, root, files_per_trigger=1)
+    assert len(calls) == 6
+    want = Counter(map(str, ST.first_received(arrivals).collect()))
+    assert Counter(map(str, kept.collect())) == want
+    assert Counter(map(str, ST.keep_first_received(spark, folder, root).collect())) == want
+
+
+def test_agents_hours_add_up_to_all_hours(spark):
+    source = os.path.join(data_root(), "odd")
+    load = jobs.hourly_agent_load(spark, source)
+    by_hour = load.groupBy("window_start").agg(F.sum("submissions"), F.sum("flagged"))
+    hours = jobs.arrival_hourly_flags(spark, source).select("window_start", "submissions", "flagged")
+    assert sorted(map(tuple, by_hour.collect())) == sorted(map(tuple, hours.collect()))
+    assert load.where("Assigned_Agent is null").count() > 0
+
+
+def test_hours_are_utc_in_any_time_zone(spark):
+    moment = spark.sql("SELECT timestamp'2025-03-01 10:45:00Z' AS t")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert moment.select(F.unix_seconds(ST.utc_hour(F.col("t")))).first()[0] % 3600 == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

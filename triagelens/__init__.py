@@ -6,4 +6,4 @@ explain each flag with evidence traced to input fields, and report where
 under- and over-triage concentrate.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -97,7 +97,7 @@ class BoostingParams:
     min_split_gain: float = 0.05
     seed: int = 42
     max_bins: int = 64
-    # Rows the trees are grown from at most; more are drawn from by a hash of their features.
+    # Rows the trees are grown from at most, half of them real; more are drawn from by a hash of their numbers.
     max_fit_rows: int = 40_000
 
 

@@ -10,9 +10,12 @@ never gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triagelens.sources.exports import CSV_OPTIONS
 from triagelens.sources.tables import TICKET_FIELDS
 
 # Text that reads as a missing value once trimmed, compared ignoring case.
@@ -106,21 +109,42 @@ def merge_into_store(store: DataFrame | None, batch: DataFrame, key: str = "Tick
     return latest_versions(both, key)
 
 
-def read_ticket_csv(spark, path: str) -> DataFrame:
-    """Tickets from headed CSV files, typed by the same rules as uploads.
+def csv_layouts(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The header lines found in the CSV files below ``path``, each with its files.
 
-    Returns the ticket columns plus ``reject_reason`` (null for accepted rows).
+    Only the first line of each file leaves its task.
     """
-    from pyspark.sql import types as T
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    first = (
+        lines.select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("nth"))
+        .where("file_block_start = 0")
+        .groupBy("file_path")
+        .agg(F.min_by("value", "nth").alias("header"))
+    )
+    layouts: dict[str, list[str]] = {}
+    for row in first.orderBy("file_path").toLocalIterator():
+        layouts.setdefault(row["header"].strip("\ufeff\r"), []).append(row["file_path"])
+    return layouts
 
-    from triagelens.sources.exports import CSV_OPTIONS
 
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in TICKET_FIELDS])
-    raw = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true").csv(path)
-    lines = raw.select(
-        F.lit(None).cast("bigint").alias("upload_id"),
-        F.lit(None).cast("timestamp").alias("uploaded_at"),
-        F.lit(None).cast("int").alias("line_no"),
-        *TICKET_FIELDS,
-    )
-    return conform(lines).drop("upload_id", "uploaded_at", "line_no")
+def read_ticket_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the CSV files below ``path``, typed by the same rules as uploads.
+
+    Fields are found by the names in each file's header, in any order; other
+    columns are ignored and absent ones are null.  Files of one layout are read
+    together.  Returns ``upload_id``, the ticket fields and ``reject_reason``,
+    which is null for accepted records.
+    """
+    upload_id = F.regexp_extract("_metadata.file_path", r"[/=]([0-9]+)\.csv(?=/|$)", 1).try_cast("bigint")
+    lines = spark.createDataFrame([], f"upload_id long, {', '.join(f'{name} string' for name in TICKET_FIELDS)}")
+    for header, files in csv_layouts(spark, path).items():
+        names = [name.strip() for name in next(csv.reader([header]), [])]
+        known = [n in TICKET_FIELDS and n not in names[:at] for at, n in enumerate(names)]
+        schema = ", ".join(f"{n if ok else f'_other_{at}'} string" for at, (n, ok) in enumerate(zip(names, known)))
+        options = CSV_OPTIONS | {"multiLine": "true", "lineSep": "\n"}
+        raw = spark.read.schema(schema).options(**options).csv(files)
+        lines = lines.unionByName(
+            raw.select(upload_id.alias("upload_id"), *[n for n in TICKET_FIELDS if n in names]), allowMissingColumns=True
+        )
+    unknown = {"uploaded_at": F.lit(None).cast("timestamp"), "line_no": F.lit(None).cast("int")}
+    return conform(lines.withColumns(unknown)).drop(*unknown)

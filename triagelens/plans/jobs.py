@@ -9,11 +9,13 @@ and so on).  The work itself is done by the DataFrame functions of
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triagelens import __version__
 from triagelens.config import ABLATION_MODEL, AuditConfig, BoostingParams
 from triagelens.operators import evaluation as E
 from triagelens.operators import evidence as V
@@ -23,8 +25,9 @@ from triagelens.operators import model as M
 from triagelens.operators import reports as R
 from triagelens.operators import sampling as SA
 from triagelens.operators import uploads as U
-from triagelens.session import bounded_broadcast, new_run_dir, shared_dir
+from triagelens.session import bounded_broadcast, durable_dir, new_run_dir, shared_dir
 from triagelens.sources import exports as X
+from triagelens.sources import versions as VS
 from triagelens.sources.tables import ARRIVAL_SCHEMA, load_config, read_history, read_table, table_path
 from triagelens.streaming import arrivals as ST
 
@@ -275,26 +278,36 @@ def standard_scale(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- sampling ---
 
 
-def training_split(spark: SparkSession, source_dir: str) -> tuple[DataFrame, FE.FittedFeatures, AuditConfig]:
-    """Labelled history with its ``split`` column and the features fitted for it.
+def split_and_fit(labelled: DataFrame, cfg: AuditConfig) -> tuple[DataFrame, FE.FittedFeatures]:
+    """Checkpointed ``labelled`` rows with their ``split``, checkpointed, and the features fitted for it.
 
     Codes and vocabularies are fitted on all labelled rows; the moments that
     standardise the structured features on the training rows only.
     """
+    split = SA.stratified_split(labelled, cfg).checkpoint(eager=True)
+    fitted = FE.fit_features(labelled, cfg)
+    return split, with_training_moments(split, fitted, cfg)
+
+
+def with_training_moments(split: DataFrame, fitted: FE.FittedFeatures, cfg: AuditConfig) -> FE.FittedFeatures:
+    train = FE.structured_features(split.where(F.col("split") == "train"), fitted.codes, cfg)
+    return replace(fitted, moments=FE.collect_moments(FE.standard_scale(train)))
+
+
+def training_split(spark: SparkSession, source_dir: str) -> tuple[DataFrame, FE.FittedFeatures, AuditConfig]:
+    """Labelled history with its ``split`` column and the features fitted for it."""
     labelled, _, cfg = labelled_history(spark, source_dir, tables=FEATURE_TABLES)
     shared_dir(spark)
-    labelled = labelled.checkpoint(eager=True)
-    split = SA.stratified_split(labelled, cfg)
-    fitted = FE.fit_features(labelled, cfg)
-    train = split.where(F.col("split") == "train")
-    moments = FE.collect_moments(FE.standard_scale(FE.structured_features(train, fitted.codes, cfg)))
-    return split, replace(fitted, moments=moments), cfg
+    return *split_and_fit(labelled.checkpoint(eager=True), cfg), cfg
 
 
 def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seeded, exact 80/20 split per label class, independent of partitioning."""
     labelled, _, cfg = labelled_history(spark, source_dir)
-    return SA.stratified_split(labelled, cfg).select("Ticket_ID", "mismatch_label", "split")
+    shared_dir(spark)
+    # Ranks within the cut need the same rows in each pass, and no pass labels them again.
+    narrow = labelled.checkpoint(eager=True)
+    return SA.stratified_split(narrow, cfg).select("Ticket_ID", "mismatch_label", "split")
 
 
 def class_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -336,20 +349,50 @@ CLASSIFIER_METRICS = ("accuracy", "macro_f1", "recall_consistent", "recall_misma
 
 
 def _store_path(spark: SparkSession, source_dir: str, name: str) -> str:
-    """A fixed folder per source and output, so a re-run replaces the earlier copy."""
+    """A fixed folder per source and output, the same for every application."""
     key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/triagelens/{name}/{key}"
+    return f"{durable_dir(spark)}/triagelens/{name}/{key}"
 
 
 def labelled_ticket_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the labelled table to columnar storage (overwriting) and read it back."""
-    path = _store_path(spark, source_dir, "labelled_tickets")
-    X.write_table(_labelled(spark, source_dir), path)
-    return X.read_table_copy(spark, path)
+    """Write the labelled table to columnar storage in place of any earlier one, and read it back."""
+    root = _store_path(spark, source_dir, "labelled_tickets")
+    VS.publish(spark, root, VS.write_version(root, lambda folder: X.write_table(_labelled(spark, source_dir), folder)))
+    return X.read_table_copy(spark, VS.current_version(spark, root))
+
 
+def model_root(spark: SparkSession, tables: list[DataFrame], *settings: object) -> str:
+    """The folder for versions of the model that these tables' files and settings lead to.
 
-def _holdout_metrics(scored: DataFrame) -> DataFrame:
-    return E.classifier_metrics(scored)
+    Files count by name, size and time of change, so changed data gets a new model.
+    """
+    stamps = ("file_path", "file_size", "file_modification_time")
+    files = [
+        sorted(map(tuple, t.select(*[F.col(f"_metadata.{s}").cast("string") for s in stamps]).distinct().collect()))
+        for t in tables
+    ]
+    key = hashlib.sha1(repr((__version__, files, *settings)).encode()).hexdigest()[:16]
+    return f"{durable_dir(spark)}/triagelens/trained_models/{key}"
+
+
+def saved_or_trained(spark: SparkSession, root: str, train: Callable[[], M.TrainedModel]) -> M.TrainedModel:
+    """The model published in ``root``, else a newly trained one, which is then published."""
+    folder = VS.current_version(spark, root)
+    if folder:
+        return M.load(spark, folder)
+    model = train()
+    VS.publish(spark, root, VS.write_version(root, lambda folder: M.save(spark, model, folder)))
+    return model
+
+
+def audit_model_root(
+    spark: SparkSession,
+    source_dir: str,
+    cfg: AuditConfig,
+    label: str = "mismatch_label",
+    params: BoostingParams | None = None,
+) -> str:
+    return model_root(spark, [read_history(spark, source_dir)], label, params, cfg)
 
 
 def trained_audit(
@@ -357,23 +400,12 @@ def trained_audit(
 ) -> tuple[DataFrame, M.TrainedModel, AuditConfig]:
     """The checkpointed split and the model trained on its training rows.
 
-    The model is fitted once per source and preset: its full state is saved
-    in the shared folder under a key made of the source folder, its history
-    files and the preset, and later jobs on the same source load it instead
-    of refitting (fitting 600 trees is minutes of scheduling alone).
+    The model is fitted once per history and settings: its full state is saved
+    in the durable folder, and later jobs, also of later applications, load it.
     """
     split, fitted, cfg = training_split(spark, source_dir)
-    shared_dir(spark)
-    split = split.checkpoint(eager=True)
-    preset = params or cfg.model
-    files = sorted(read_history(spark, source_dir).inputFiles())
-    key = hashlib.sha1(repr((source_dir.rstrip("/"), files, label, preset)).encode()).hexdigest()[:16]
-    folder = f"{shared_dir(spark)}/triagelens/trained_models/{key}"
-    try:
-        model = M.load(spark, folder)
-    except Exception:
-        model = M.train(split, fitted, cfg, label=label, params=preset)
-        M.save(spark, model, folder)
+    root = audit_model_root(spark, source_dir, cfg, label, params)
+    model = saved_or_trained(spark, root, lambda: M.train(split, fitted, cfg, label=label, params=params))
     return split, model, cfg
 
 
@@ -382,7 +414,7 @@ def train_mismatch_model(spark: SparkSession, source_dir: str) -> DataFrame:
     split, model, cfg = trained_audit(spark, source_dir)
     sizes = {r["split"]: r["n"] for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     scored = M.score(split.where(F.col("split") == "holdout"), model, cfg)
-    return _holdout_metrics(scored).select(
+    return E.classifier_metrics(scored).select(
         F.lit(sizes.get("train", 0)).cast("bigint").alias("train_rows"),
         F.lit(sizes.get("holdout", 0)).cast("bigint").alias("holdout_rows"),
         *CLASSIFIER_METRICS,
@@ -459,7 +491,7 @@ def ablation_study(spark: SparkSession, source_dir: str) -> DataFrame:
     for variant in L.ABLATION_VARIANTS:
         relabelled = labelled.withColumn("mismatch_label", L.variant_label(variant))
         resplit = SA.stratified_split(relabelled, cfg).checkpoint(eager=True)
-        model = M.train(resplit, fitted, cfg, params=ABLATION_MODEL)
+        model = M.train(resplit, with_training_moments(resplit, fitted, cfg), cfg, params=ABLATION_MODEL)
         scored = M.score(resplit.where(F.col("split") == "holdout"), model, cfg)
         tables.append(E.classifier_metrics(scored).select(F.lit(variant).alias("variant"), *CLASSIFIER_METRICS))
     table = tables[0].unionByName(tables[1]).unionByName(tables[2])
@@ -492,6 +524,18 @@ def upload_conform(spark: SparkSession, source_dir: str) -> DataFrame:
     return conformed_uploads(spark, source_dir)
 
 
+def scan_ticket_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets from a folder of headed CSV files, typed; failing records go to quarantine.
+
+    ``upload_id`` comes from each file's name, such as ``12.csv``.
+    """
+    run = new_run_dir(spark, "csv_scan")
+    X.write_table(U.read_ticket_csv(spark, folder), f"{run}/records")
+    records = X.read_table_copy(spark, f"{run}/records")
+    X.write_table(records.where("reject_reason is not null"), f"{run}/quarantine")
+    return U.accepted(records)
+
+
 def labelled_uploads(spark: SparkSession, source_dir: str) -> tuple[DataFrame, AuditConfig]:
     """Accepted upload lines labelled batch by batch, each with its own category medians."""
     cfg = load_config(spark, source_dir, tables=FEATURE_TABLES)
@@ -518,14 +562,11 @@ def labelled_ticket_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the labelled uploads into the store of each ticket's latest version."""
     labelled, _ = labelled_uploads(spark, source_dir)
     batch = labelled.select(*STORE_COLUMNS, "uploaded_at")
-    path = _store_path(spark, source_dir, "ticket_store")
-    try:
-        store = X.read_table_copy(spark, path)
-    except Exception:
-        store = None
-    merged = U.merge_into_store(store, batch).checkpoint(eager=True)
-    X.write_table(merged, path)
-    return X.read_table_copy(spark, path).select(*STORE_COLUMNS)
+    root = _store_path(spark, source_dir, "ticket_store")
+    current = VS.current_version(spark, root)
+    merged = U.merge_into_store(current and X.read_table_copy(spark, current), batch)
+    VS.publish(spark, root, VS.write_version(root, lambda folder: X.write_table(merged, folder)))
+    return X.read_table_copy(spark, VS.current_version(spark, root)).select(*STORE_COLUMNS)
 
 
 # --- the submission stream ---
@@ -548,35 +589,41 @@ def history_baselines(spark: SparkSession, source_dir: str, cfg: AuditConfig) ->
     return medians.select("Issue_Category", medians["median_hours"].alias("baseline_hours"))
 
 
-def _stream_arrivals(spark: SparkSession, source_dir: str) -> str:
-    cfg = load_config(spark, source_dir)
-    run = new_run_dir(spark, "arrivals")
-    ST.dedup_and_count(
-        spark, arrivals_path(source_dir), f"{run}/first_received", f"{run}/hourly",
-        history_baselines(spark, source_dir, cfg), cfg,
-    )
-    return run
+def _first_received(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _store_path(spark, source_dir, "first_received")
+    return ST.keep_first_received(spark, arrivals_path(source_dir), root)
+
+
+def _labelled_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stream's first-received submissions, labelled with the medians of history."""
+    cfg = load_config(spark, source_dir, tables=LABEL_TABLES)
+    return L.pseudo_labels(_first_received(spark, source_dir), cfg, history_baselines(spark, source_dir, cfg))
 
 
 def arrival_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first-received submission of every ticket, kept by the stream."""
-    run = _stream_arrivals(spark, source_dir)
-    return X.read_table_copy(spark, f"{run}/first_received").select(*ARRIVAL_COLUMNS)
+    return _first_received(spark, source_dir).select(*ARRIVAL_COLUMNS)
 
 
 def arrival_hourly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly submissions and flags of the de-duplicated stream, by hour of submission."""
-    run = _stream_arrivals(spark, source_dir)
-    return X.read_table_copy(spark, f"{run}/hourly").select(
-        "window_start", "submissions", "flagged", "hidden_crises", "false_alarms"
-    )
+    return ST.hourly_counts(_labelled_arrivals(spark, source_dir))
+
+
+def hourly_agent_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Submissions and flags per agent and hour of submission, to plan who reviews triage when."""
+    counts = ST.hourly_counts(_labelled_arrivals(spark, source_dir), by=("Assigned_Agent",))
+    return counts.select("Assigned_Agent", "window_start", "submissions", "flagged")
 
 
 def score_ticket_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every submission labelled with saved medians and scored with the saved model."""
+    """Every submission labelled with saved medians and scored with the saved model.
+
+    Another model starts a stream of its own, so all rows are scored by one model.
+    """
     _, model, cfg = trained_audit(spark, source_dir)
-    run = new_run_dir(spark, "scored_arrivals")
+    root = f"{_store_path(spark, source_dir, 'scored_arrivals')}/{audit_model_root(spark, source_dir, cfg).rpartition('/')[2]}"
     ST.score_arrivals(
-        spark, arrivals_path(source_dir), run, history_baselines(spark, source_dir, cfg), model, cfg
+        spark, arrivals_path(source_dir), root, history_baselines(spark, source_dir, cfg), model, cfg
     )
-    return X.read_table_copy(spark, f"{run}/scored").select(*SCORED_ARRIVAL_COLUMNS)
+    return X.read_table_copy(spark, f"{root}/scored").select(*SCORED_ARRIVAL_COLUMNS)

@@ -25,6 +25,16 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def durable_dir(spark: SparkSession) -> str:
+    """The folder for stores, models and streams that later applications go on with.
+
+    Spark gives each application a folder of its own below the configured one;
+    what is to last lies beside those, in the configured folder itself.
+    """
+    own = shared_dir(spark)
+    return (spark.conf.get("spark.checkpoint.dir", None) or own.rpartition("/")[0]).rstrip("/")
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/triagelens/{job}/{uuid.uuid4().hex}"

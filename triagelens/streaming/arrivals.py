@@ -1,12 +1,12 @@
 """The ticket submission stream: de-duplication, hourly flag counts and
 scoring of each submission as it arrives.
 
-Every query reads the arrivals with a declared schema through
-``readStream`` and handles each micro-batch in ``foreachBatch``, where every
-write is idempotent for its batch: stores are merged by key (replaying a batch
-changes nothing) and per-batch outputs overwrite a folder named after the
-batch id.  With the query's checkpoint in the shared folder a stopped stream
-restarts where it stopped, without losing or repeating rows.
+Every query reads the arrivals with a declared schema through ``readStream``.
+The submission kept of each ticket lives in Spark's state store; a batch only
+touches the tickets it holds and writes what changed to a folder named after
+the batch.  A batch that runs again after a stop starts from the state before
+it and replaces its own folder, so with the checkpoint in a lasting folder a
+stopped stream goes on without losing or repeating rows.
 
 Labels never use the stream's own medians: category medians come from
 history and are fixed before the stream starts.
@@ -26,6 +26,7 @@ from triagelens.operators import model as M
 from triagelens.session import shared_dir
 from triagelens.sources import exports as X
 from triagelens.sources.tables import ARRIVAL_SCHEMA
+from triagelens.sources.versions import read_if_present
 
 RECEIPT_ORDER = ("received_at", "submission_id")
 
@@ -47,26 +48,25 @@ def first_received(submissions: DataFrame, key: str = "Ticket_ID") -> DataFrame:
     return first.select(*[F.col(f"_v.{c}").alias(c) if c != key else F.col(key) for c in submissions.columns])
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return X.read_table_copy(spark, path)
-    except Exception:
-        return None
+def run_stream(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"
+) -> None:
+    """Process everything available now, batch by batch, then stop."""
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now, batch by batch, then stop."""
-    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).start()
-    query.awaitTermination()
+def utc_hour(moment: Column) -> Column:
+    """The start of the UTC hour of ``moment``, whatever the session's time zone."""
+    seconds = F.unix_seconds(moment)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
 
 
-def hourly_counts(labelled: DataFrame) -> DataFrame:
-    """Submissions, flagged, hidden crises and false alarms per UTC hour of submission."""
+def hourly_counts(labelled: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Submissions, flagged, hidden crises and false alarms per UTC hour of submission, and per value of ``by``."""
     flagged = F.col("mismatch_label") == 1
     return (
-        labelled.groupBy(F.date_trunc("hour", F.col("submitted_at")).alias("window_start"))
+        labelled.groupBy(*by, utc_hour(F.col("submitted_at")).alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("submissions"),
             F.count_if(flagged).alias("flagged"),
@@ -76,42 +76,22 @@ def hourly_counts(labelled: DataFrame) -> DataFrame:
     )
 
 
-def dedup_and_count(
-    spark: SparkSession,
-    source_path: str,
-    store: str,
-    hourly: str,
-    baselines: DataFrame,
-    cfg: AuditConfig = DEFAULT_CONFIG,
-) -> None:
-    """Keep the first-received submission per ticket in ``store`` and the
-    hourly flag counts of the kept rows in ``hourly``.
+def keep_first_received(spark: SparkSession, source_path: str, root: str, files_per_trigger: int = 8) -> DataFrame:
+    """Bring the stream's result in ``root`` up to date and return the submission received first of each ticket.
 
-    Each batch recounts only the hours it touches: the hours of its rows and
-    of the stored rows they may displace.
+    The state holds one submission per ticket for as long as the stream lives,
+    as a copy received earlier may come in at any time.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        old = _read_or_none(spark, store)
-        hour = F.date_trunc("hour", F.col("submitted_at")).alias("window_start")
-        touched = batch.select(hour)
-        if old is not None:
-            touched = touched.unionByName(old.join(batch.select("Ticket_ID").distinct(), "Ticket_ID").select(hour))
-        touched = F.broadcast(touched.distinct().checkpoint(eager=True))
-        merged_input = batch if old is None else old.unionByName(batch)
-        merged = first_received(merged_input).checkpoint(eager=True)
-        X.write_table(merged, store)
-        kept = X.read_table_copy(spark, store)
-        in_hours = kept.join(touched, F.date_trunc("hour", kept["submitted_at"]) == touched["window_start"], "left_semi")
-        fresh = hourly_counts(L.pseudo_labels(in_hours, cfg, baselines))
-        previous = _read_or_none(spark, hourly)
-        if previous is not None:
-            unchanged = previous.join(touched, "window_start", "left_anti")
-            fresh = unchanged.unionByName(fresh)
-        fresh = fresh.checkpoint(eager=True)
-        X.write_table(fresh, hourly)
-
-    run_stream(arrival_stream(spark, source_path), handle, f"{store}__checkpoint")
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        X.write_table(changed, f"{root}/changes/batch={batch_id}")
+
+    first = first_received(arrival_stream(spark, source_path, files_per_trigger))
+    run_stream(first, handle, f"{root}/_checkpoint", "update")
+    reader = spark.read.schema(ARRIVAL_SCHEMA)
+    changes = read_if_present(lambda: reader.parquet(f"{root}/changes"))
+    # A ticket changes again only if a copy with an earlier receipt came later.
+    return first_received(spark.createDataFrame([], ARRIVAL_SCHEMA) if changes is None else changes.drop("batch"))
 
 
 def mismatch_type() -> Column:
