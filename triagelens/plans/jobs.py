@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from triagelens import __version__
 from triagelens.config import ABLATION_MODEL, AuditConfig, BoostingParams
+from triagelens.operators import boosting as B
 from triagelens.operators import evaluation as E
 from triagelens.operators import evidence as V
 from triagelens.operators import features as FE
@@ -25,6 +26,7 @@ from triagelens.operators import model as M
 from triagelens.operators import reports as R
 from triagelens.operators import sampling as SA
 from triagelens.operators import uploads as U
+from triagelens.operators.lexicon import phrase_impact
 from triagelens.session import bounded_broadcast, durable_dir, new_run_dir, shared_dir
 from triagelens.sources import exports as X
 from triagelens.sources import versions as VS
@@ -205,6 +207,12 @@ def flagged_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.flagged_sample(_labelled(spark, source_dir))
 
 
+def lexicon_phrase_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per lexicon phrase, the tickets it hits and the labels that depend on it."""
+    labelled, _, cfg = labelled_history(spark, source_dir)
+    return phrase_impact(labelled, read_table(spark, source_dir, "severity_lexicon"), cfg)
+
+
 # --- features --------------------------------------------------------------
 
 FEATURE_TABLES = ("severity_lexicon", "priority_scale", "category_weights", "channel_weights")
@@ -487,12 +495,16 @@ def ablation_study(spark: SparkSession, source_dir: str) -> DataFrame:
     split, fitted, cfg = training_split(spark, source_dir)
     shared_dir(spark)
     labelled = split.drop("split").checkpoint(eager=True)
-    tables = []
+    splits, fits, frames = {}, {}, {}
     for variant in L.ABLATION_VARIANTS:
         relabelled = labelled.withColumn("mismatch_label", L.variant_label(variant))
-        resplit = SA.stratified_split(relabelled, cfg).checkpoint(eager=True)
-        model = M.train(resplit, with_training_moments(resplit, fitted, cfg), cfg, params=ABLATION_MODEL)
-        scored = M.score(resplit.where(F.col("split") == "holdout"), model, cfg)
+        splits[variant] = SA.stratified_split(relabelled, cfg).checkpoint(eager=True)
+        fits[variant] = with_training_moments(splits[variant], fitted, cfg)
+        frames[variant] = M.training_frame(splits[variant], fits[variant], cfg, params=ABLATION_MODEL)
+    tables = []
+    for variant, trees in B.fit_each(frames, ABLATION_MODEL).items():
+        holdout = splits[variant].where(F.col("split") == "holdout")
+        scored = M.score(holdout, M.TrainedModel(fits[variant], trees), cfg)
         tables.append(E.classifier_metrics(scored).select(F.lit(variant).alias("variant"), *CLASSIFIER_METRICS))
     table = tables[0].unionByName(tables[1]).unionByName(tables[2])
     run = new_run_dir(spark, "ablation")
