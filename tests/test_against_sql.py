@@ -25,6 +25,7 @@ CASES = {
     "ticket_pseudo_labels": (jobs.ticket_pseudo_labels, labeling_sql.PSEUDO_LABELS_SQL),
     "keyword_scores": (jobs.keyword_scores, labeling_sql.KEYWORD_SCORES_SQL),
     "category_median_hours": (jobs.category_median_hours, labeling_sql.CATEGORY_MEDIAN_HOURS_SQL),
+    "category_drift": (jobs.category_drift, labeling_sql.CATEGORY_DRIFT_SQL),
     "resolution_severity": (jobs.resolution_severity, labeling_sql.RESOLUTION_SEVERITY_SQL),
     "matched_phrases": (jobs.matched_phrases, labeling_sql.MATCHED_PHRASES_SQL),
     "ablation_labels": (jobs.ablation_labels, labeling_sql.ABLATION_LABELS_SQL),

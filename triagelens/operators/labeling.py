@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triagelens.config import DEFAULT_CONFIG, AuditConfig
@@ -65,6 +65,34 @@ def category_median_hours(tickets: DataFrame, batch_cols: Sequence[str] = ()) ->
     return totals.join(medians, keys, "left").select(*keys, "tickets", "hours_rows", "median_hours")
 
 
+def category_drift(tickets: DataFrame) -> DataFrame:
+    """Median usable hours per category and month of submission, against the category's over all rows.
+
+    Rows are counted by category, month and hours first; both medians then come
+    from these counts in one pass.  Rows without a category or, for the months,
+    without a date form no group.
+    """
+    month = F.trunc("Submission_Date", "month").alias("month")
+    counts = (
+        tickets.where(F.col(CATEGORY).isNotNull())
+        .groupBy(CATEGORY, month, F.when(S.usable_hours(_hours()), _hours()).alias("hours"))
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    both = counts.groupingSets([[CATEGORY, "month"], [CATEGORY]], CATEGORY, "month").agg(
+        F.sum("copies").alias("tickets"),
+        F.coalesce(F.sum(F.when(F.col("hours").isNotNull(), F.col("copies"))), F.lit(0)).alias("hours_rows"),
+        F.percentile(F.col("hours"), F.lit(0.5), F.col("copies")).alias("median_hours"),
+        F.grouping("month").alias("whole_history"),
+    )
+    overall = F.max(F.when(F.col("whole_history") == 1, F.col("median_hours"))).over(Window.partitionBy(CATEGORY))
+    return (
+        both.withColumn("history_median_hours", overall)
+        .where("whole_history = 0 AND month IS NOT NULL")
+        .withColumn("ratio", F.try_divide("median_hours", "history_median_hours"))
+        .drop("whole_history")
+    )
+
+
 def approx_median_hours(tickets: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per-category median from a mergeable quantile sketch.
 

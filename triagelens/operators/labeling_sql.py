@@ -144,3 +144,17 @@ FROM (
 GROUP BY text_weight
 """
 )
+
+CATEGORY_DRIFT_SQL = """
+WITH history AS (
+    SELECT Issue_Category, date_trunc('month', Submission_Date)::DATE AS month,
+        CASE WHEN NOT isnan(Resolution_Time_Hours) THEN Resolution_Time_Hours END AS hours
+    FROM ticket_history WHERE Issue_Category IS NOT NULL
+), overall AS (
+    SELECT Issue_Category, quantile_cont(hours, 0.5) AS history_median_hours FROM history GROUP BY Issue_Category
+)
+SELECT Issue_Category, month, count(*) AS tickets, count(hours) AS hours_rows, quantile_cont(hours, 0.5) AS median_hours,
+    any_value(history_median_hours) AS history_median_hours,
+    quantile_cont(hours, 0.5) / nullif(any_value(history_median_hours), 0) AS ratio
+FROM history JOIN overall USING (Issue_Category) WHERE month IS NOT NULL GROUP BY Issue_Category, month
+"""

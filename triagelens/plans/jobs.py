@@ -207,6 +207,11 @@ def flagged_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.flagged_sample(_labelled(spark, source_dir))
 
 
+def category_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly median hours per category against its median over all history, to see stale baselines."""
+    return L.category_drift(read_history(spark, source_dir))
+
+
 def lexicon_phrase_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per lexicon phrase, the tickets it hits and the labels that depend on it."""
     labelled, _, cfg = labelled_history(spark, source_dir)
