@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import in_a_language, without_near_duplicates
-from triagelens.llm import decontamination, host_quality, language, toxicity
+from triagelens.llm import decontamination, host_quality, language, toxicity, url_reputation
 from triagelens.llm.byte_bpe import tokenizer_path, unit_encoder
 from triagelens.llm.labelled_pages import compose
 from triagelens.llm.near_duplicates import near_duplicates
@@ -116,6 +116,9 @@ def test_toxic_sentences_are_learnt_and_located(spark):
     assert sum(right) >= 97
     assert all("You" in r["toxic_sentences"][0] for i, r in enumerate(rows[:100]) if i % 4 == 0 and r["toxic_sentences"])
     assert [r["toxicity"] for r in rows[100:]] == [0.0, 0.0]
+    clean = [text for i, text in enumerate(docs[300:]) if i % 4]
+    long_text, = toxicity.with_toxicity(frame(spark, [" ".join(clean * 200)]), model).collect()
+    assert long_text["toxicity"] < 0.3
 
 
 def test_counts_at_every_prefix(spark, texts, bpe):
@@ -274,8 +277,27 @@ def test_outcomes_reach_pages_of_any_layout(spark):
         ("http://a.com/", f"<body><article>{coded}</article></body>"),
         ("http://b.com/", f"<body><nav><ul><li><a href='/'>Accueil</a></li></ul></nav><main>{plain}</main><footer>Contact</footer></body>"),
         ("http://c.com/", ""),
+        ("http://d.com/", f"<body><article><h1>Un titre</h1>{plain}</article></body>"),
     ]
     docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0, 0), (2, 0, 0)], "doc_id long, quality int, toxic int")
     found = page_outcomes(spark.createDataFrame(pages, "url string, html string"), docs, labels)
-    assert sorted(map(tuple, found.collect())) == [("a.com", True), ("b.com", True)]
+    assert sorted(map(tuple, found.collect())) == [("a.com", True), ("b.com", True), ("d.com", True)]
+
+
+def test_prior_weighs_less_the_more_hosts_differ(spark):
+    draw = np.random.default_rng(1)
+
+    def strength(weight):
+        rates = draw.beta(0.3 * weight, 0.7 * weight, 4000)
+        rows = [(int(n), int(draw.binomial(n, p))) for n, p in zip(draw.integers(1, 60, 4000), rates)]
+        return url_reputation.prior_strength(spark.createDataFrame(rows, "n long, k long"))
+
+    assert 4 < strength(5) < 6.2 and 24 < strength(30) < 38
+    assert url_reputation.prior_strength(spark.createDataFrame([(9, 3)], "n long, k long")) == 1000.0
+
+
+def test_domains_below_country_suffixes_stand_apart(spark):
+    outcomes = spark.createDataFrame([("a.bad.co.uk", True)] * 60 + [("fine.co.uk", False)] * 60, "host string, bad boolean")
+    pages = spark.createDataFrame([("http://b.bad.co.uk/",), ("http://www.fine.co.uk/",)], "url string")
+    assert [r["verdict"] for r in judge_urls(pages, outcomes, []).orderBy("host").collect()] == ["block", "allow"]

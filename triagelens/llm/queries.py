@@ -6,7 +6,7 @@ one row per document or page, with digests in place of texts and token ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triagelens.llm import decontamination, host_quality, language, toxicity, url_reputation, vector_codes
@@ -124,20 +124,30 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``host`` and ``bad`` of pages whose article is a labelled document.
 
-    Page and document meet by a hash of their letters and digits; texts without any
-    meet nothing.  A document is bad if its quality label is 0 or its toxicity label is 1.
+    Page and document meet by a hash of their letters and digits, with or without
+    the article's first line, as its heading may not be part of the document.
+    Texts without letters or digits meet nothing.  A document is bad if its
+    quality label is 0 or its toxicity label is 1.
     """
-    bare = F.regexp_replace("text", "[^\\p{L}\\p{N}]+", "")
-    article = F.when(bare != "", F.xxhash64(bare)).alias("article")
+
+    def digest(text: Column) -> Column:
+        bare = F.regexp_replace(text, "[^\\p{L}\\p{N}]+", "")
+        return F.when(bare != "", F.xxhash64(bare))
+
     hosts = url_reputation.with_host_and_path(pages).where("host <> ''").select("host", "html")
-    on_page = _with_article(hosts).select("host", article).where("article is not null")
+    below_heading = F.regexp_extract("text", "(?s)^[^\n]*\n(.*)$", 1)
+    on_page = _with_article(hosts).select("host", digest(F.col("text")).alias("whole"), digest(below_heading).alias("body"))
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     labelled = labels.where(bad.isNotNull()).groupBy("doc_id").agg(F.max(bad).alias("bad"))
-    known = (
-        docs.select("doc_id", article).where("article is not null").join(labelled, "doc_id")
-        .groupBy("article").agg(F.max("bad").alias("bad"))
+    known = stored(
+        docs.select("doc_id", digest(F.col("text")).alias("article")).where("article is not null").join(labelled, "doc_id")
+        .groupBy("article").agg(F.max("bad").alias("bad")),
+        "labelled_articles",
     )
-    return on_page.join(known, "article").select("host", "bad")
+    for part in ("whole", "body"):
+        found = known.select(F.col("article").alias(part), F.col("bad").alias(f"{part}_bad"))
+        on_page = on_page.join(found, part, "left")
+    return on_page.select("host", F.coalesce("whole_bad", "body_bad").alias("bad")).where("bad is not null")
 
 
 def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 from triagelens.llm.batches import add_columns
 
 REMEMBERED_WORDS = 200_000
+# This share of the sentences of clean documents counts as surely clean, and no chance above the other figure does.
+CLEAN_SHARE = 0.9999
+MOST_CLEAN = 0.1
 
 # Sentence ends become line breaks, other ASCII but letters becomes spaces; lengths stay.
 _SENTENCES = bytes(
@@ -39,11 +42,16 @@ def ngrams_of(word: bytes, size: int = 5) -> list[str]:
 
 
 class SentenceModel:
-    """N-gram weights and a bias for one sentence's chance of being toxic."""
+    """N-gram weights and a bias for one sentence's chance of being toxic.
 
-    def __init__(self, weights: dict[str, float], bias: float):
+    Chances up to ``clean_below`` count as 0, as those of a long text's many
+    clean sentences would add up otherwise.
+    """
+
+    def __init__(self, weights: dict[str, float], bias: float, clean_below: float = 0.0):
         self.weights = weights
         self.bias = bias
+        self.clean_below = clean_below
         self.remembered: dict[bytes, float] = {}
 
     def word_weight(self, word: bytes) -> float:
@@ -59,7 +67,8 @@ class SentenceModel:
         for sentence in sentences:
             words = set(sentence.split())
             score = self.bias + sum(map(self.word_weight, words))
-            out.append(1 / (1 + math.exp(-min(30.0, max(-30.0, score)))) if words else 0.0)
+            chance = 1 / (1 + math.exp(-min(30.0, max(-30.0, score)))) if words else 0.0
+            out.append(chance if chance > self.clean_below else 0.0)
         return out
 
 
@@ -137,7 +146,11 @@ def fit(
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
         move = rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights + move[:-1], bias + move[-1]
-    return SentenceModel(dict(zip(names, weights.tolist())), float(bias))
+    score = bias + np.bincount(sentence, weights[feature], len(sentence_ends) - 1)
+    of_clean = 1 / (1 + np.exp(-np.clip(score, -30, 30)))[labels[document_of] == 0]
+    return SentenceModel(
+        dict(zip(names, weights.tolist())), float(bias), min(MOST_CLEAN, float(np.quantile(of_clean, CLEAN_SHARE)))
+    )
 
 
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = 6_000, max_chars: int = 48_000_000) -> SentenceModel:
@@ -166,7 +179,7 @@ def with_toxicity(docs: DataFrame, model: SentenceModel, threshold: float = 0.3,
     Each sentence reported has at least half the chance of the likeliest one.
     Null and empty texts score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.bias))
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.bias, model.clean_below))
     fields = [
         T.StructField("toxicity", T.DoubleType()),
         T.StructField("toxic_sentences", T.ArrayType(T.StringType())),

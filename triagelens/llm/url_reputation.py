@@ -51,25 +51,56 @@ def rule_column(rules: list[UrlRule], field: str):
     return chosen
 
 
+# Suffixes such as co.uk: a general label below a country's.
+COUNTRY_SUFFIX = r"(?:^|\.)((?:ac|co|com|edu|gov|net|org)\.[a-z]{2})$"
+
+
 def _levels(host):
     """Registered domain and suffix of a host; a numeric address belongs to neither but its own."""
     name = F.regexp_replace(host, ":[0-9]*$", "")
-    labels = F.split(name, "\\.")
     numeric = name.rlike("^[0-9.]+$|^\\[")
-    domain = F.array_join(F.slice(labels, F.greatest(-F.size(labels), F.lit(-2)), 2), ".")
-    return F.when(numeric, name).otherwise(domain), F.when(numeric, name).otherwise(F.element_at(labels, -1))
+    country = F.regexp_extract(name, COUNTRY_SUFFIX, 1)
+    suffix = F.when(country != "", country).otherwise(F.substring_index(name, ".", -1))
+    labels = F.when(country != "", 3).otherwise(2)
+    parts = F.split(name, "\\.")
+    domain = F.array_join(F.slice(parts, F.greatest(-F.size(parts), -labels), labels), ".")
+    return F.when(numeric, name).otherwise(domain), F.when(numeric, name).otherwise(suffix)
+
+
+def prior_strength(level: DataFrame, least: float = 2.0, most: float = 1000.0) -> float:
+    """The weight, in pages, of the beta prior that the spread of ``k`` bad among ``n`` pages points to.
+
+    By the method of moments: the more the rates differ beyond what chance
+    explains, the less a group is drawn to the others.  Rates that do not, or a
+    single group, give ``most``.
+    """
+    n, k = F.col("n").cast("double"), F.col("k").cast("double")
+    row = level.agg(
+        F.count("*").alias("groups"), F.sum(n).alias("n"), F.sum(k).alias("k"),
+        F.sum(k * k / n).alias("squares"), F.sum(n * n).alias("sizes"),
+    ).first()
+    if row["groups"] < 2:
+        return most
+    total, rate = row["n"], row["k"] / row["n"]
+    chance = rate * (1 - rate)
+    spread = row["squares"] / total - rate * rate
+    by_chance = (row["groups"] - 1) / total
+    if chance <= 0 or spread <= chance * by_chance:
+        return most
+    alike = (spread / chance - by_chance) / (1 - row["sizes"] / total**2 - by_chance)
+    return min(most, max(least, (1 - alike) / alike))
 
 
 def reputations(
-    outcomes: DataFrame, strength: float = 10.0, bound: float = 1.645
+    outcomes: DataFrame, bound: float = 1.645
 ) -> tuple[DataFrame, DataFrame, DataFrame, float]:
     """Lower bounds of the shrunk rates of bad pages in ``outcomes`` (``host``, ``bad``).
 
     Returns them by ``host``, ``domain`` and ``suffix``, each with ``above``, the
-    bound one level up, and the bound of all pages.  ``strength`` is the prior's
-    weight in pages at each level and ``bound`` the standard deviations below the
-    posterior mean.  The registered domain is taken as the last two labels, the
-    suffix as the last.
+    bound one level up, and the bound of all pages.  Each level's prior weighs as
+    much as :func:`prior_strength` finds; ``bound`` is the number of standard
+    deviations below the posterior mean.  The suffix is a host's last label, or
+    two as in co.uk, and the registered domain has one label more.
     """
     domain, suffix = _levels(F.col("host"))
     counted = (
@@ -84,18 +115,19 @@ def reputations(
     total = hosts.agg(F.sum("n").alias("n"), F.sum("k").alias("k")).first()
     n = total["n"] or 0
     overall = (total["k"] or 0) / max(n, 1)
-    overall_lower = overall - bound * (overall * (1 - overall) / (n + strength + 1)) ** 0.5
+    overall_lower = overall - bound * (overall * (1 - overall) / (n + 1)) ** 0.5
 
-    def shrunk(level, towards, above):
+    def shrunk(level, towards, above, strength):
         rate = (F.col("k") + strength * towards) / (F.col("n") + strength)
         spread = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + strength + 1))
         return level.withColumn("rate", rate).withColumn("lower", F.col("rate") - bound * spread).withColumn("above", above)
 
     def below(level, upper, key):
         rates = upper.select(key, F.col("rate").alias("upper_rate"), F.col("lower").alias("upper_lower"))
-        return shrunk(join_small(level, rates, [key]), F.col("upper_rate"), F.col("upper_lower"))
+        joined = join_small(level, rates, [key])
+        return shrunk(joined, F.col("upper_rate"), F.col("upper_lower"), prior_strength(level))
 
-    by_suffix = shrunk(suffixes, F.lit(overall), F.lit(overall_lower))
+    by_suffix = shrunk(suffixes, F.lit(overall), F.lit(overall_lower), prior_strength(suffixes))
     by_domain = below(domains, by_suffix, "suffix")
     by_host = below(hosts, by_domain, "domain")
     levels = (("host", by_host), ("domain", by_domain), ("suffix", by_suffix))
