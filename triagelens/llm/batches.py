@@ -34,6 +34,25 @@ def release_memory() -> None:
         trim(0)
 
 
+# What this worker process keeps between tasks, and the operator that it belongs to.
+_state: dict[object, object] = {}
+
+
+def start_operator(name: str) -> None:
+    """Forget what an earlier operator kept in this worker, so that operators in a row do not add up."""
+    if _state.get("operator") != name:
+        _state.clear()
+        _state["operator"] = name
+        release_memory()
+
+
+def kept_by_worker(key: object, make: Callable[[], object]):
+    """State that is costly to make, such as a tokenizer, for all tasks of one operator in this worker."""
+    if key not in _state:
+        _state[key] = make()
+    return _state[key]
+
+
 def add_columns(
     df: DataFrame,
     fields: list[T.StructField],
@@ -48,9 +67,10 @@ def add_columns(
     new = {f.name.lower() for f in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
     schema = T.StructType([df.schema[c] for c in kept] + fields)
+    operator = f"{compute.__module__}.{compute.__qualname__}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
+        start_operator(operator)
         types = None
         for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             if types is None:

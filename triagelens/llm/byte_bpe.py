@@ -11,7 +11,6 @@ around a space go to the tokenizer whole.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
 import re
@@ -21,6 +20,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from triagelens.llm.batches import kept_by_worker
+
 # Units a worker remembers at most; further ones are encoded anew in each batch.
 REMEMBERED_UNITS = 500_000
 LONGEST_REMEMBERED = 48
@@ -105,10 +106,9 @@ class UnitEncoder(dict):
         return np.frombuffer(b"".join(entries), "<u4")[place], np.append(0, ends[last])
 
 
-@functools.lru_cache(maxsize=2)
 def unit_encoder(path: str, remembered: int = REMEMBERED_UNITS) -> UnitEncoder:
     """One encoder per worker process and tokenizer file."""
-    return UnitEncoder(path, remembered)
+    return kept_by_worker(("units", path, remembered), lambda: UnitEncoder(path, remembered))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triagelens.llm.batches import ROWS_AT_ONCE, add_columns, release_memory, stored
+from triagelens.llm.batches import ROWS_AT_ONCE, add_columns, release_memory, start_operator, stored
 from triagelens.session import join_small
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 
 # ASCII but letters separates words; other characters are kept and do no harm.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -118,6 +118,7 @@ def train(docs: DataFrame, max_documents: int = 8_000, max_entries: int = 100_00
     def count(batches):
         import pyarrow as pa
 
+        start_operator("language counts")
         for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             by_language: dict[str, Counter] = {}
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):

@@ -9,7 +9,6 @@ hand, truncation to a budget and counts of any leading part need no encoding.
 
 from __future__ import annotations
 
-import functools
 import json
 import re
 from itertools import pairwise
@@ -19,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from triagelens.llm.batches import add_columns
+from triagelens.llm.batches import add_columns, kept_by_worker
 
 # How a byte-level BPE vocabulary splits text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -161,9 +160,8 @@ class PrefixCounter(dict):
         return b"".join(out)
 
 
-@functools.lru_cache(maxsize=2)
 def prefix_counter(path: str) -> PrefixCounter:
-    return PrefixCounter(path)
+    return kept_by_worker(("prefixes", path), lambda: PrefixCounter(path))
 
 
 def tokens_at(steps: bytes) -> np.ndarray:

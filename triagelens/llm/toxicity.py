@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from triagelens.llm.batches import add_columns
 
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 # This share of the sentences of clean documents counts as surely clean, and no chance above the other figure does.
 CLEAN_SHARE = 0.9999
 MOST_CLEAN = 0.1
