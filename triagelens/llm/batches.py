@@ -16,7 +16,7 @@ from triagelens.session import new_run_dir
 HELD_OUT_REMAINDER = 2
 
 # Rows whose Python values a worker holds at a time.
-ROWS_AT_ONCE = 1000
+ROWS_AT_ONCE = 300
 
 
 def column(name: str):
