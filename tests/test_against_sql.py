@@ -9,7 +9,7 @@ import os
 import pytest
 from conftest import assert_same_rows, data_root, duck_for
 
-from triagelens.operators import features_sql, labeling_sql, reports_sql, sampling_sql, uploads_sql
+from triagelens.operators import features_sql, labeling_sql, lexicon_sql, reports_sql, sampling_sql, uploads_sql
 from triagelens.plans import jobs
 from triagelens.streaming import arrivals_sql
 
@@ -52,6 +52,9 @@ CASES = {
     "class_balance": (jobs.class_balance, sampling_sql.CLASS_BALANCE_SQL),
     "upload_conform": (jobs.upload_conform, uploads_sql.UPLOAD_CONFORM_SQL),
     "labelled_ticket_store": (jobs.labelled_ticket_store, labeling_sql.PSEUDO_LABELS_SQL),
+    "ticket_version_history": (jobs.ticket_version_history, uploads_sql.TICKET_VERSION_HISTORY_SQL),
+    "lexicon_gaps": (jobs.lexicon_gaps, lexicon_sql.LEXICON_GAPS_SQL),
+    "agent_fatigue_curve": (jobs.agent_fatigue_curve, arrivals_sql.AGENT_FATIGUE_CURVE_SQL),
     "arrival_dedup_stream": (jobs.arrival_dedup_stream, arrivals_sql.FIRST_RECEIVED_SQL),
 }
 

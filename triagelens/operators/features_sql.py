@@ -7,7 +7,7 @@ from triagelens.operators.labeling_sql import labelled_cte
 _TOKENS = r"regexp_extract_all(lower(coalesce({col}, '')), '[\p{{L}}\p{{N}}_]{{2,}}')"
 
 
-def _terms(col: str) -> str:
+def word_terms(col: str) -> str:
     tokens = _TOKENS.format(col=col)
     return (
         f"list_concat({tokens}, list_transform(range(1, len({tokens})), "
@@ -18,9 +18,9 @@ def _terms(col: str) -> str:
 _FIELD_TERMS = f"""
 WITH base AS (SELECT row_number() OVER () AS rid, * FROM ticket_history),
 terms AS (
-    SELECT rid, 'subject' AS field, unnest({_terms('Ticket_Subject')}) AS term FROM base
+    SELECT rid, 'subject' AS field, unnest({word_terms('Ticket_Subject')}) AS term FROM base
     UNION ALL
-    SELECT rid, 'description' AS field, unnest({_terms('Ticket_Description')}) AS term FROM base
+    SELECT rid, 'description' AS field, unnest({word_terms('Ticket_Description')}) AS term FROM base
 ),
 per_doc AS (SELECT rid, field, term, count(*) AS tf FROM terms GROUP BY ALL)
 """

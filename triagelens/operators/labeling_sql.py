@@ -19,9 +19,18 @@ WHERE Issue_Category IS NOT NULL
 GROUP BY Issue_Category
 """
 
-LABELLED_SQL = f"""
+
+def labelled_sql(
+    tickets: str = "ticket_history", history: str = "ticket_history", by: tuple[str, ...] = (), also: tuple[str, ...] = ()
+) -> str:
+    """``tickets`` labelled with the category medians of ``history``, taken per value of ``by``.
+
+    The columns ``also`` come through besides those of a ticket.
+    """
+    keys = (*by, "Issue_Category")
+    return f"""
 WITH base AS (
-    SELECT *, row_number() OVER () AS _rid FROM ticket_history
+    SELECT *, row_number() OVER () AS _rid FROM {tickets}
 ),
 scores AS (
     SELECT b._rid,
@@ -38,7 +47,10 @@ scores AS (
     FROM base b CROSS JOIN severity_lexicon l
     GROUP BY b._rid
 ),
-med AS ({CATEGORY_MEDIAN_HOURS_SQL}),
+med AS (
+    SELECT {', '.join(keys)}, median(Resolution_Time_Hours) FILTER (WHERE {USABLE}) AS median_hours
+    FROM {history} WHERE Issue_Category IS NOT NULL GROUP BY ALL
+),
 step1 AS (
     SELECT b.*, s.kw_sub, s.kw_desc,
         s.kw_sub * CAST(0.7 AS DOUBLE) + s.kw_desc * CAST(0.3 AS DOUBLE) AS kw_total,
@@ -50,7 +62,7 @@ step1 AS (
         coalesce(list_slice(s.esc, 1, 2), []::VARCHAR[]) AS matched_esc
     FROM base b
     JOIN scores s ON s._rid = b._rid
-    LEFT JOIN med m ON m.Issue_Category = b.Issue_Category
+    LEFT JOIN med m ON {' AND '.join(f'm.{k} = b.{k}' for k in keys)}
     LEFT JOIN priority_scale p ON p.priority = b.Priority_Level
 ),
 step2 AS (
@@ -84,11 +96,14 @@ SELECT Ticket_ID, Ticket_Subject, Ticket_Description, Issue_Category, Priority_L
             THEN 1 ELSE 0 END::INTEGER AS mismatch_label,
        matched_urgency, matched_esc,
        CASE WHEN text_sev = rt_sev THEN 1 ELSE 0 END::INTEGER AS signal_agreement_pair,
-       baseline_hours, ratio
+       baseline_hours, ratio{''.join(f', {c}' for c in also)}
 FROM step5
 """
 
 
+LABELLED_SQL = labelled_sql()
+
+
 def labelled_cte(body: str) -> str:
     """Prefix ``body`` with the labelled table as a common table expression."""
     return f"WITH labelled AS ({LABELLED_SQL})\n{body}"

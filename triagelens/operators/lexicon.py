@@ -1,4 +1,4 @@
-"""What each phrase of the lexicon does to the labels, to keep the phrase lists in order."""
+"""What each phrase of the lexicon does to the labels, and which phrases it lacks, to keep the lists in order."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from triagelens.config import DEFAULT_CONFIG, AuditConfig
 from triagelens.functions import severity as S
+from triagelens.functions.text import with_word_terms
 from triagelens.session import bounded_broadcast
 
 MAX_PHRASES = 10_000
 # Letters and digits of any script, and the underscore.
 WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
+# Assigned priorities that count as urgent, by their place on the scale.
+URGENT_ORDINALS = (2, 3)
 
 
 def _stands_alone(text: Column, phrase: Column) -> Column:
@@ -62,3 +65,34 @@ def phrase_impact(labelled: DataFrame, lexicon: DataFrame, cfg: AuditConfig = DE
     return lexicon.join(counts, F.col("term_id") == F.col("hit_id"), "left").select(
         "term_id", "kind", "phrase", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in measures]
     )
+
+
+def lexicon_gaps(tickets: DataFrame, cfg: AuditConfig = DEFAULT_CONFIG, min_tickets: int = 2) -> DataFrame:
+    """Words and word pairs that mark urgent or routine tickets in which no phrase of the lexicon occurs.
+
+    Only tickets with a priority of the scale count.  ``strength`` is the log odds
+    ratio of a term and an urgent priority over its standard error, half a
+    ticket added to each count: candidates for urgency phrases are positive,
+    those for trivial phrases negative.
+    """
+    texts = ("Ticket_Subject", "Ticket_Description")
+    quoted = [r"\Q" + phrase.replace(r"\E", r"\E\\E\Q") + r"\E" for phrase, _ in cfg.lexicon.scoring_terms()]
+    silent = tickets.where(F.col("Priority_Level").isin([name for name, _ in cfg.priority_scale]))
+    for text in texts if quoted else ():
+        silent = silent.where(~S.text_or_empty(text).rlike("|".join(quoted)))
+    urgent = F.col("Priority_Level").isin([name for name, ordinal in cfg.priority_scale if ordinal in URGENT_ORDINALS])
+    rows = silent.select(urgent.alias("urgent"), *texts)
+    for text in texts:
+        rows = with_word_terms(rows, text, f"{text}_terms")
+    terms = F.array_distinct(F.concat(*[F.col(f"{text}_terms") for text in texts]))
+    counts = (
+        rows.select("urgent", F.explode(terms).alias("term"))
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("tickets"), F.count_if("urgent").alias("urgent_tickets"))
+        .where(F.col("tickets") >= min_tickets)
+    )
+    total = silent.agg(F.count(F.lit(1)).alias("tickets"), F.count_if(urgent).alias("urgent")).first()
+    others = F.col("tickets") - F.col("urgent_tickets")
+    a, b = F.col("urgent_tickets") + 0.5, others + 0.5
+    c, d = F.lit(total["urgent"] + 1.0) - a, F.lit(total["tickets"] - total["urgent"] + 1.0) - b
+    return counts.withColumn("strength", F.log(a * d / (b * c)) / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d))

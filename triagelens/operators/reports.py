@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from triagelens.config import DEFAULT_CONFIG, AuditConfig
 from triagelens.functions import severity as S
+from triagelens.session import join_small
 
 HOURS = "Resolution_Time_Hours"
 
@@ -337,3 +338,47 @@ def flagged_sample(labelled: DataFrame, n: int = 1000, seed: int = 42) -> DataFr
     return keyed.orderBy(F.col("_draw"), *tie_break).limit(n).select(
         "Ticket_ID", "Priority_Level", "kw_total", HOURS, "mismatch_type"
     )
+
+
+def agent_fatigue_curve(received: DataFrame) -> DataFrame:
+    """Flagged tickets by how many the same agent had already received that UTC day.
+
+    ``received`` holds labelled submissions with ``received_at`` and
+    ``submission_id``; those without an agent take no part.
+    ``expected_flagged`` gives each ticket its agent's share of flagged ones over
+    all days, so busy agents are compared with themselves.  Tickets are ranked
+    within a minute and the minutes before are added as counts, so not even an
+    agent with most of the tickets fills one task.
+    """
+    seconds = F.unix_seconds("received_at")
+    rows = received.where(F.col("Assigned_Agent").isNotNull()).select(
+        F.col("Assigned_Agent").alias("agent"),
+        (seconds - F.pmod(seconds, F.lit(86_400))).alias("day"),
+        (seconds - F.pmod(seconds, F.lit(60))).alias("minute"),
+        "received_at",
+        "submission_id",
+        (F.col("mismatch_label") == 1).cast("int").alias("flag"),
+    )
+    earlier = Window.partitionBy("agent", "day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        rows.groupBy("agent", "day", "minute").count()
+        .select("agent", "minute", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    )
+    within = F.row_number().over(Window.partitionBy("agent", "minute").orderBy("received_at", "submission_id")) - 1
+    by_agent = (
+        rows.withColumn("within", within)
+        .join(before, ["agent", "minute"])
+        .groupBy("agent", (F.col("before") + F.col("within")).alias("prior_tickets"))
+        .agg(F.count(F.lit(1)).alias("tickets"), F.sum("flag").alias("flagged"))
+    )
+    shares = rows.groupBy("agent").agg(F.avg("flag").alias("share"))
+    return (
+        join_small(by_agent, shares, "agent")
+        .groupBy("prior_tickets")
+        .agg(
+            F.sum("tickets").alias("tickets"),
+            F.sum("flagged").alias("flagged"),
+            F.sum(F.col("tickets") * F.col("share")).alias("expected_flagged"),
+        )
+        .select("prior_tickets", "tickets", "flagged", (F.col("flagged") / F.col("tickets")).alias("flagged_rate"), "expected_flagged")
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triagelens.sources.exports import CSV_OPTIONS
@@ -109,6 +109,45 @@ def merge_into_store(store: DataFrame | None, batch: DataFrame, key: str = "Tick
     return latest_versions(both, key)
 
 
+def version_history(labelled: DataFrame) -> DataFrame:
+    """Every version of each ticket with the time it was valid and what it changed.
+
+    ``labelled`` holds accepted, labelled upload lines.  An upload gives a ticket
+    one version, its last line there; a version is valid until the ticket's
+    next one.  Repeated lines are reduced before versions are ordered, so no
+    ticket brings more rows together than there are uploads.
+    """
+    fields = [name for name in TICKET_FIELDS if name != "Ticket_ID"]
+    carried = ["line_no", "uploaded_at", *fields, "severity_delta", "mismatch_label"]
+    last = labelled.groupBy("Ticket_ID", "upload_id").agg(F.max_by(F.struct(*carried), "line_no").alias("version"))
+    in_order = Window.partitionBy("Ticket_ID").orderBy("version.uploaded_at", "upload_id")
+    versions = last.select(
+        "Ticket_ID",
+        "upload_id",
+        "version",
+        F.row_number().over(in_order).alias("version_no"),
+        F.lag("version").over(in_order).alias("previous"),
+        F.lead("version.uploaded_at").over(in_order).alias("valid_to"),
+    )
+    changes = [F.when(~F.col(f"version.{f}").eqNullSafe(F.col(f"previous.{f}")), F.lit(f)) for f in fields]
+    return versions.select(
+        "Ticket_ID",
+        "upload_id",
+        "version.line_no",
+        "version_no",
+        F.col("version.uploaded_at").alias("valid_from"),
+        "valid_to",
+        F.when(F.col("version_no") > 1, F.array_compact(F.array(*changes)))
+        .otherwise(F.array().cast("array<string>"))
+        .alias("changed_fields"),
+        "version.severity_delta",
+        "version.mismatch_label",
+        F.coalesce(F.col("version.mismatch_label") != F.col("previous.mismatch_label"), F.lit(False)).alias(
+            "verdict_changed"
+        ),
+    )
+
+
 def csv_layouts(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The header lines found in the CSV files below ``path``, each with its files.
 

@@ -1,7 +1,8 @@
-"""DuckDB statement that states what conforming upload lines returns."""
+"""DuckDB statements that state what conforming upload lines and the history of versions return."""
 
 from __future__ import annotations
 
+from triagelens.operators.labeling_sql import labelled_sql
 from triagelens.sources.tables import TICKET_FIELDS
 
 
@@ -43,3 +44,24 @@ WHERE Ticket_ID IS NOT NULL
   AND NOT (Satisfaction_Score IS NOT NULL AND score IS NULL)
   AND NOT (Submission_Date IS NOT NULL AND sdate IS NULL)
 """
+
+_CHANGES = ", ".join(
+    f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER versions THEN '{c}' END" for c in TICKET_FIELDS if c != "Ticket_ID"
+)
+
+TICKET_VERSION_HISTORY_SQL = f"""
+WITH uploads AS ({UPLOAD_CONFORM_SQL}),
+labelled AS ({labelled_sql("uploads", "uploads", by=("upload_id",), also=("upload_id", "line_no", "uploaded_at"))}),
+one AS (
+    SELECT * FROM labelled
+    QUALIFY row_number() OVER (PARTITION BY Ticket_ID, upload_id ORDER BY line_no DESC) = 1
+)
+SELECT Ticket_ID, upload_id, line_no, row_number() OVER versions AS version_no, uploaded_at AS valid_from,
+       lead(uploaded_at) OVER versions AS valid_to,
+       CASE WHEN row_number() OVER versions = 1 THEN []
+            ELSE list_filter([{_CHANGES}], lambda c: c IS NOT NULL) END AS changed_fields,
+       severity_delta, mismatch_label,
+       coalesce(mismatch_label <> lag(mismatch_label) OVER versions, false) AS verdict_changed
+FROM one
+WINDOW versions AS (PARTITION BY Ticket_ID ORDER BY uploaded_at, upload_id)
+"""

@@ -26,6 +26,7 @@ from triagelens.operators import model as M
 from triagelens.operators import reports as R
 from triagelens.operators import sampling as SA
 from triagelens.operators import uploads as U
+from triagelens.operators.lexicon import lexicon_gaps as missing_terms
 from triagelens.operators.lexicon import phrase_impact
 from triagelens.session import bounded_broadcast, durable_dir, new_run_dir, shared_dir
 from triagelens.sources import exports as X
@@ -218,6 +219,12 @@ def lexicon_phrase_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return phrase_impact(labelled, read_table(spark, source_dir, "severity_lexicon"), cfg)
 
 
+def lexicon_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words and word pairs that mark urgent or routine tickets the phrase lists say nothing about."""
+    cfg = load_config(spark, source_dir, tables=LABEL_TABLES)
+    return missing_terms(read_history(spark, source_dir), cfg)
+
+
 # --- features --------------------------------------------------------------
 
 FEATURE_TABLES = ("severity_lexicon", "priority_scale", "category_weights", "channel_weights")
@@ -586,6 +593,11 @@ def labelled_ticket_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.read_table_copy(spark, VS.current_version(spark, root)).select(*STORE_COLUMNS)
 
 
+def ticket_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every uploaded version of each ticket, when it was valid, and whether it flipped the verdict."""
+    return U.version_history(labelled_uploads(spark, source_dir)[0])
+
+
 # --- the submission stream ---
 
 ARRIVAL_COLUMNS = tuple(f.name for f in ARRIVAL_SCHEMA.fields)
@@ -633,6 +645,13 @@ def hourly_agent_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.select("Assigned_Agent", "window_start", "submissions", "flagged")
 
 
+def agent_fatigue_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether triage gets worse as an agent's day fills up: flags by tickets received before on that day."""
+    labelled = _labelled_arrivals(spark, source_dir)
+    needed = labelled.select("Assigned_Agent", "received_at", "submission_id", "mismatch_label")
+    return R.agent_fatigue_curve(needed.checkpoint(eager=True))
+
+
 def score_ticket_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every submission labelled with saved medians and scored with the saved model.
 
