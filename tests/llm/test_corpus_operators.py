@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -147,6 +148,19 @@ def test_main_text_of_pages(spark):
     assert blocks_of("<") is not None
 
 
+def test_unclosed_tags_cost_no_more_than_others():
+    started = time.process_time()
+    blocks = blocks_of("<html><head><body>" + "<div class='a'>text" * 50_000 + "</p></div>last")
+    assert len(blocks) == 50_001 and blocks[-1].text == "last"
+    assert time.process_time() - started < 10
+
+
+def test_packing_leaves_columns_of_any_name(spark):
+    pieces = spark.createDataFrame([(i, i % 9 + 1, "mine", -1, "b") for i in range(50)], "doc_id long, length long, part string, NTH int, before string")
+    rows = pack(pieces, 10).collect()
+    assert sorted(tuple(r)[:5] for r in rows) == sorted(map(tuple, pieces.collect()))
+
+
 def test_packing_keeps_every_token_once(spark, texts, bpe):
     encode = unit_encoder(bpe).tokenizer.encode
     rows = pack(document_pieces(frame(spark, texts), bpe, 2, 128), 128).collect()

@@ -24,6 +24,14 @@ def column(name: str):
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def free_name(name: str, columns: list[str]) -> str:
+    """``name``, with underscores added until none of ``columns`` has it in any case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def release_memory() -> None:
     """Give freed memory back to the system, as Python workers outlive the task that needed it."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

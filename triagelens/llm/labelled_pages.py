@@ -11,7 +11,9 @@ from html import escape
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from triagelens.llm.batches import add_columns
 from triagelens.llm.page_text import Block, blocks_of
 
 # Marks that stand in a block's text until its label is read off.
@@ -90,9 +92,20 @@ def compose(sentences: list[str], count: int, seed: int = 7) -> list[tuple[list[
     return pages
 
 
-def sentences_from(pages: DataFrame, max_pages: int = 200, html: str = "html") -> list[str]:
-    """Sentences of at most ``max_pages`` pages, chosen by a hash of their text."""
-    rows = pages.where(F.col(html).isNotNull()).select(F.substring(html, 1, 20_000).alias("html"))
-    chosen = rows.orderBy(F.xxhash64("html")).limit(max_pages).collect()
-    found = [s.strip() + "." for r in chosen for b in blocks_of(r["html"]) for s in b.text.split(".") if s.strip()]
-    return found or ["Text."]
+def sentences_from(pages: DataFrame, max_pages: int = 200, max_sentences: int = 20_000, html: str = "html") -> list[str]:
+    """At most ``max_sentences`` sentences of at most ``max_pages`` whole, different pages.
+
+    Both are chosen by a hash of their text, and tasks cut the pages up, so no page reaches the driver.
+    """
+    digest = F.xxhash64(html)
+    pages = pages.where(F.col(html).isNotNull()).select(html)
+    chosen = [r["page"] for r in pages.select(digest.alias("page")).distinct().orderBy("page").limit(max_pages).collect()]
+
+    def compute(batch):
+        texts = [[b.text for b in blocks_of(value.as_py())] for value in batch.column(html)]
+        return [[[s.strip() + "." for text in of_page for s in text.split(".") if s.strip()] for of_page in texts]]
+
+    field = T.StructField("sentences", T.ArrayType(T.StringType()))
+    cut = add_columns(pages.where(digest.isin(chosen)).distinct(), [field], compute, keep=[])
+    found = cut.select(F.explode("sentences").alias("sentence")).orderBy(F.xxhash64("sentence"), "sentence")
+    return [r["sentence"] for r in found.limit(max_sentences).collect()] or ["Text."]

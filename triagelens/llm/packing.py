@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from triagelens.llm.batches import add_columns, stored
+from triagelens.llm.batches import add_columns, free_name, stored
 from triagelens.llm.byte_bpe import REMEMBERED_UNITS, unit_encoder
 from triagelens.session import join_small
 
@@ -217,7 +217,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Repeated rows are packed as often as they occur.  Ranks come from counts by
     task and length, so no task sees all pieces of a common length.
     """
-    ranked = T.StructType(pieces.schema.fields + [T.StructField("part", T.IntegerType()), T.StructField("nth", T.LongType())])
+    part_name, nth_name, before_name = (free_name(name, pieces.columns) for name in ("part", "nth", "before"))
+    ranked = T.StructType(
+        pieces.schema.fields + [T.StructField(part_name, T.IntegerType()), T.StructField(nth_name, T.LongType())]
+    )
 
     def rank_in_part(batches):
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
@@ -232,17 +235,17 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, parts, pa.array(nth)], names=ranked.names)
 
     rows = stored(pieces.mapInArrow(rank_in_part, ranked), "packing")
-    counts = rows.groupBy("part", "length").count()
+    counts = rows.groupBy(part_name, "length").agg(F.count(F.lit(1)).alias("count"))
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     # Full pieces need no partner; each is a sequence of its own.
     full = histogram.pop(capacity, 0)
     lookup = lookup_rows(plan_packing(histogram, capacity), full)
 
-    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("part", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    earlier = Window.partitionBy("length").orderBy(part_name).rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(part_name, "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(before_name))
 
     def place(batch):
-        rank = batch.column("nth").to_numpy() + batch.column("before").to_numpy()
+        rank = batch.column(nth_name).to_numpy() + batch.column(before_name).to_numpy()
         length = batch.column("length").to_numpy()
         sequence, offset = rank.copy(), np.zeros_like(rank)
         rest = length < capacity
@@ -254,7 +257,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         return [pa.array(sequence), pa.array(offset)]
 
     return add_columns(
-        join_small(rows, before, ["part", "length"], max_rows=200_000),
+        join_small(rows, before, [part_name, "length"], max_rows=200_000),
         [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())],
         place,
         keep=pieces.columns,

@@ -8,7 +8,10 @@ Viterbi path is the likeliest row of decisions.
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -27,9 +30,21 @@ INLINE = set(
 _WORDS = re.compile(r"[a-z]+")
 
 
+@dataclass(eq=False)
+class Scope:
+    """An open element: its tag, the names that no element around it has, and that element.
+
+    Blocks and elements inside share it, so unclosed tags cost no more than others.
+    """
+
+    tag: str
+    names: tuple[str, ...]
+    around: Scope | None
+
+
 @dataclass
 class Block:
-    ancestors: tuple[str, ...]
+    scope: Scope | None
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -43,7 +58,10 @@ class BlockReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.open: list[tuple[str, Scope | None]] = []
+        self.count: Counter[str] = Counter()
+        self.names: set[str] = set()
+        self.scope: Scope | None = None
         self.hidden = 0
         self.blocks: list[Block] = []
         self.current: Block | None = None
@@ -55,14 +73,18 @@ class BlockReader(HTMLParser):
             return
         if tag not in INLINE:
             self.current = None
-            if tag == "body" or any(t == "head" for t, _ in self.open) and tag not in UNSEEN:
+            if tag == "body" or self.count["head"] and tag not in UNSEEN:
                 self._close("head")
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and self.open and tag in (
                 t for t, _ in self.open[-3:]
             ):
                 self._close(tag)
-        words = [w for name, value in attrs if name in ("class", "id", "role") for w in _WORDS.findall((value or "").lower())]
-        self.open.append((tag, (tag, *["." + w for w in words])))
+            words = [w for name, value in attrs if name in ("class", "id", "role") for w in _WORDS.findall((value or "").lower())]
+            new = tuple(name for name in dict.fromkeys([tag, *["." + w for w in words]]) if name not in self.names)
+            self.names.update(new)
+            self.scope = Scope(tag, new, self.scope)
+        self.open.append((tag, None if tag in INLINE else self.scope))
+        self.count[tag] += 1
         self.hidden += tag in UNSEEN
 
     def handle_startendtag(self, tag, attrs):
@@ -70,11 +92,15 @@ class BlockReader(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def _close(self, tag):
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self.hidden -= sum(t in UNSEEN for t, _ in self.open[at:])
-                del self.open[at:]
-                return
+        """Close the innermost open ``tag`` and all that is open inside it."""
+        closed = None if self.count[tag] else tag
+        while closed != tag:
+            closed, scope = self.open.pop()
+            self.count[closed] -= 1
+            self.hidden -= closed in UNSEEN
+            if scope:
+                self.names.difference_update(scope.names)
+                self.scope = scope.around
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -87,8 +113,7 @@ class BlockReader(HTMLParser):
         if self.current is None:
             if data.isspace():
                 return
-            names = tuple(name for tag, names in self.open if tag not in INLINE for name in names)
-            self.current = Block(names)
+            self.current = Block(self.scope)
             self.blocks.append(self.current)
         self.current.parts.append(data)
         if any(tag == "a" for tag, _ in self.open[-4:]):
@@ -102,16 +127,21 @@ def blocks_of(html: str | None) -> list[Block]:
     return [b for b in reader.blocks if b.text]
 
 
-def features_of(block: Block) -> tuple[list[str], list[str]]:
-    """Names of the features of a block's ancestors and of its text."""
+def scopes_of(block: Block) -> Iterator[Scope]:
+    """The elements around a block, innermost first."""
+    scope = block.scope
+    while scope:
+        yield scope
+        scope = scope.around
+
+
+def own_features(block: Block) -> list[str]:
+    """Names of the features of a block's text and of the element it stands in."""
     text = block.text
-    own = [a for a in block.ancestors if a[0] != "."][-1:]
     length = min(5, len(text.split()).bit_length())
     links = int(3 * min(1.0, block.linked / len(text)))
-    return (
-        ["in " + a for a in set(block.ancestors)] + ["own " + a for a in own],
-        [f"words {length}", f"links {links}", "ends" if text[-1] in ".!?:;\"'”»" else "open"],
-    )
+    own = ["own " + block.scope.tag] if block.scope else []
+    return [*own, f"words {length}", f"links {links}", "ends" if text[-1] in ".!?:;\"'”»" else "open"]
 
 
 class BlockField:
@@ -121,23 +151,22 @@ class BlockField:
         self.weights = weights
         self.start = start
         self.steps = steps
-        self.remembered: dict[tuple[str, ...], float] = {}
 
-    def score(self, block: Block) -> float:
-        of_ancestors, of_text = self.remembered.get(block.ancestors), 0.0
-        ancestors, text = features_of(block)
-        if of_ancestors is None:
-            of_ancestors = sum(self.weights.get(name, 0.0) for name in ancestors)
-            if len(self.remembered) < 100_000:
-                self.remembered[block.ancestors] = of_ancestors
-        return of_ancestors + sum(self.weights.get(name, 0.0) for name in text)
+    def score(self, block: Block, known: dict[Scope, float]) -> float:
+        """The block's weights; ``known`` keeps those of the elements around the page's blocks."""
+        new = list(itertools.takewhile(lambda scope: scope not in known, scopes_of(block)))
+        for scope in reversed(new):
+            own = sum(self.weights.get("in " + name, 0.0) for name in scope.names)
+            known[scope] = own + (known[scope.around] if scope.around else 0.0)
+        around = known[block.scope] if block.scope else 0.0
+        return around + sum(self.weights.get(name, 0.0) for name in own_features(block))
 
     def decide(self, blocks: list[Block]) -> list[bool]:
         """The Viterbi path: whether each block belongs to the article."""
-        best, back = None, []
+        best, back, known = None, [], {}
         (s00, s01), (s10, s11) = self.steps.tolist()
         for block in blocks:
-            own = self.score(block)
+            own = self.score(block, known)
             if best is None:
                 best = self.start[0], self.start[1] + own
                 continue
@@ -163,7 +192,8 @@ def fit(pages: list[tuple[list[Block], list[bool]]], rounds: int = 200, rate: fl
     for i, (blocks, flags) in enumerate(pages):
         there[i, : len(blocks)], truth[i, : len(blocks)] = True, flags
         for t, block in enumerate(blocks):
-            for name in sum(features_of(block), []):
+            around = ["in " + name for scope in scopes_of(block) for name in scope.names]
+            for name in around + own_features(block):
                 rows.append(i * longest + t)
                 columns.append(names.setdefault(name, len(names)))
     rows, columns = np.array(rows), np.array(columns)
