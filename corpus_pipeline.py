@@ -22,14 +22,20 @@ from triagelens.sources.tables import table_path
 REMEMBERED_WORDS = 150_000
 
 
+def _carried(docs: DataFrame) -> DataFrame:
+    """The id and text of ``docs``, and all columns but the text as one, out of reach of what a stage computes."""
+    return docs.select("doc_id", "text", F.struct(*[column(c) for c in docs.columns if c != "text"]).alias("carried"))
+
+
 def _as_before(kept: DataFrame, docs: DataFrame) -> DataFrame:
-    return kept.select(*[column(c) for c in docs.columns])
+    """The rows of ``kept``, which come from :func:`_carried`, with the columns of ``docs``."""
+    return kept.select(*[F.col("text") if c == "text" else F.col("carried").getField(c).alias(c) for c in docs.columns])
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents with a toxic sentence; without text there is none."""
     model = toxicity.train(docs, spark.read.parquet(table_path(source_dir, "labels")))
-    return _as_before(toxicity.with_toxicity(docs, model, TOXIC_FROM).where(F.col("toxicity") < TOXIC_FROM), docs)
+    return _as_before(toxicity.with_toxicity(_carried(docs), model, TOXIC_FROM).where(F.col("toxicity") < TOXIC_FROM), docs)
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -40,7 +46,7 @@ def in_a_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return _as_before(language.with_language(docs, model).where(F.col("lang_pred") != language.UNDETERMINED), docs)
+    return _as_before(language.with_language(_carried(docs), model).where(F.col("lang_pred") != language.UNDETERMINED), docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -48,7 +54,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: st
 
     Rows are told apart by id and text, so different texts under one id are judged each by itself.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    keyed = _carried(docs).withColumn("row_key", F.xxhash64("doc_id", "text"))
     named = keyed.where("doc_id is not null")
     found = near_duplicates(named.select(F.col("row_key").alias("doc_id"), "text"))
     copies = stored(
@@ -64,7 +70,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: st
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
-    found = decontamination.find_passages(docs, spark.read.parquet(table_path(source_dir, "benchmark")))
+    found = decontamination.find_passages(_carried(docs), spark.read.parquet(table_path(source_dir, "benchmark")))
     return _as_before(found.where(F.size("hits") == 0), docs)
 
 
