@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 # Runs of two or more letters, digits (any script) or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
+# The same, single characters included.
+WORD_PATTERN = r"[\p{L}\p{N}_]+"
 
 
-def word_tokens(text: Column) -> Column:
+def word_tokens(text: Column, pattern: str = TOKEN_PATTERN) -> Column:
     """Lower-cased word tokens of ``text``; null reads as empty."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
 
 
 def bigrams(tokens: Column) -> Column:
@@ -42,31 +44,6 @@ def with_word_terms(df: DataFrame, text: str, out: str) -> DataFrame:
     )
 
 
-def with_char_terms(df: DataFrame, text: str, out: str, n_min: int = 3, n_max: int = 5) -> DataFrame:
-    """Append ``out``: character n-grams of each space-padded word of ``text``.
-
-    Every word is cut into all substrings of length ``n_min`` to ``n_max``,
-    which lets misspelt, leetspeak or split keywords still share grams.
-    """
-    words = f"{out}__words"
-
-    def grams(word: Column, n: int) -> Column:
-        count = F.length(word) - F.lit(n) + 1
-        return F.when(
-            count >= 1,
-            F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda i: F.substring(word, i, n)),
-        ).otherwise(F.array().cast("array<string>"))
-
-    padded = F.transform(
-        F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(r"[\p{L}\p{N}_]+"), 0),
-        lambda t: F.concat(F.lit(" "), t, F.lit(" ")),
-    )
-    per_word = F.transform(
-        F.col(words), lambda w: F.flatten(F.array(*[grams(w, n) for n in range(n_min, n_max + 1)]))
-    )
-    return df.withColumn(words, padded).withColumn(out, F.flatten(per_word)).drop(words)
-
-
 def with_term_frequencies(df: DataFrame, terms: str, out: str, element_type: str = "string") -> DataFrame:
     """Append ``out``: distinct terms of array column ``terms`` with counts, sorted.
 
