@@ -58,3 +58,8 @@ def test_vectors_cost_no_pass_over_the_vocabulary_in_the_plan(tickets):
     first, empty, *_ = [r["features"] for r in vectors.collect()]
     assert first[:2] == [7.0, 1.0] and sum(v * v for v in first[2:]) == pytest.approx(1.0)
     assert empty == [7.0, 0.0, 0.0, 0.0, 0.0]
+
+
+def test_both_vocabularies_come_from_one_count(tickets):
+    terms = FE.tfidf_vocabulary(FE.word_ngrams(tickets), 4)
+    assert plan_of(terms).count("MapInArrow") == 1
