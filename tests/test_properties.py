@@ -143,6 +143,17 @@ def test_smote_reaches_parity(spark):
         assert 0.0 <= a <= 3.0 and b == 1.0
 
 
+def test_smote_joins_features_without_their_zeros(spark):
+    rows = [(f"M{i}", 1, float(i), [float(i), 0.0, 2.0 * i] + [0.0] * 50) for i in range(3)]
+    rows += [(f"C{i}", 0, 0.0, [0.0] * 53) for i in range(20)]
+    train = spark.createDataFrame(rows, "Ticket_ID string, mismatch_label int, x double, features array<double>")
+    synthetic = SA.smote(train, "features", F.array("x"), DEFAULT_CONFIG)
+    assert "zip_with" not in synthetic._jdf.queryExecution().optimizedPlan().toString()
+    found = [r["features"] for r in synthetic.collect()]
+    assert len(found) == 17 and all(len(f) == 53 and f[2] == 2 * f[0] and not any(f[3:]) for f in found)
+    assert any(f[0] % 1 for f in found)
+
+
 def test_class_balance_on_odd_rows(spark):
     df = spark.createDataFrame([(0,), (0,), (0,), (1,), (None,)], "mismatch_label int")
     row = SA.class_balance(df).collect()[0]
