@@ -30,6 +30,17 @@ def test_last_loss_is_that_of_the_finished_model(spark, source):
     assert all(rows[b, 600]["logloss"] < rows[b, 1]["logloss"] for b in ("oversampled", "weighted"))
 
 
+def test_a_saved_model_is_loaded_without_labelling_history(spark, source, monkeypatch):
+    first, cfg = jobs.audit_model(spark, source)
+
+    def refuse(*args):
+        raise AssertionError("history was split again")
+
+    monkeypatch.setattr(jobs, "training_split", refuse)
+    again, same = jobs.audit_model(spark, source)
+    assert same == cfg and again.fitted == first.fitted and (again.trees.value == first.trees.value).all()
+
+
 def test_changed_case_changes_nothing(spark, source):
     rows = {r["variant"]: r.asDict() for r in model_jobs.obfuscation_robustness(spark, source).collect()}
     assert set(rows) == {"clean", "case", "leetspeak", "split", "typo"}
