@@ -7,11 +7,15 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from triagelens.functions import severity as S
 from triagelens.operators import features as FE
+from triagelens.operators import labeling as L
+
+REST = {"Issue_Category": "string", "Priority_Level": "string", "Resolution_Time_Hours": "double"}
 
 
 def plan_of(df) -> str:
@@ -35,6 +39,17 @@ def test_phrases_are_looped_over_not_written_out(spark):
     assert tuple(scored.first()) == (3.0, ["word0001", "word0002"])
 
 
+def test_phrases_are_found_in_whole_batches_of_texts(tickets):
+    labelled = L.pseudo_labels(tickets.withColumns({c: F.lit(None).cast(t) for c, t in REST.items()}))
+    assert "lambda" not in plan_of(labelled).lower()
+    phrases = ["", "a", "é", "aba", "bé b", "ab", "zz"]
+    for texts in (["xab", "a", "é", "ababa b\u00e9 b", None, "", "aba"], [None], [""], []):
+        # The first text is cut off again, and "ab" over two texts is no match.
+        rows = pa.array(["ab", *texts], pa.string())[1:]
+        found = [list(rows) for rows in S.rows_with_phrases(rows, phrases)]
+        assert found == [[i for i, text in enumerate(texts) if p in (text or "")] for p in phrases]
+
+
 @pytest.mark.parametrize("counted", [1, 50, 200_000])
 def test_ngrams_are_counted_before_the_shuffle(tickets, monkeypatch, counted):
     monkeypatch.setattr(FE, "COUNTED_TOKENS", counted)
