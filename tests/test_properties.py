@@ -87,6 +87,13 @@ def test_stratified_split_is_exact_and_partition_free(spark):
     assert results[0] == results[1]
 
 
+def test_split_marks_rows_without_copies_in_one_pass(spark):
+    rows = spark.range(50).select(F.col("id").cast("string").alias("Ticket_ID"), (F.col("id") % 2).alias("mismatch_label"))
+    split = SA.stratified_split(rows, DEFAULT_CONFIG)
+    assert "Union" not in split._jdf.queryExecution().optimizedPlan().toString()
+    assert split.where("split = 'holdout'").count() == 10
+
+
 def test_holdout_quota_rounds_halves_up():
     assert SA.holdout_quota(5, 0.2) == 1
     assert SA.holdout_quota(7, 0.2) == 1
