@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -78,3 +79,13 @@ def test_vectors_cost_no_pass_over_the_vocabulary_in_the_plan(tickets):
 def test_both_vocabularies_come_from_one_count(tickets):
     terms = FE.tfidf_vocabulary(FE.word_ngrams(tickets), 4)
     assert plan_of(terms).count("MapInArrow") == 1
+
+
+def test_words_are_runs_of_letters_digits_and_underscores(tickets, monkeypatch):
+    monkeypatch.setattr(FE, "PARTED_CHARACTERS", 9)
+    texts = ["", "ab", "a b_1 cd", "ünï-cödé 𝒳𝒴z", "x", "ab", "", "٣٤ 漢字! e", " "]
+    for shortest in (1, 2):
+        words = [re.findall(rf"\w{{{shortest},}}", text) for text in texts]
+        assert FE.word_lists(pa.array(["cut", *texts])[1:], shortest).to_pylist() == words
+    assert FE.word_lists(pa.array([], pa.string())).to_pylist() == []
+    assert "regexp" not in plan_of(FE.word_ngrams(tickets))

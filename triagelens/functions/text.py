@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 # Runs of two or more letters, digits (any script) or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
-# The same, single characters included.
-WORD_PATTERN = r"[\p{L}\p{N}_]+"
 
 
 def word_tokens(text: Column, pattern: str = TOKEN_PATTERN) -> Column:
