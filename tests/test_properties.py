@@ -317,3 +317,12 @@ def test_hours_are_utc_in_any_time_zone(spark):
         assert moment.select(F.unix_seconds(ST.utc_hour(F.col("t")))).first()[0] % 3600 == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_small_arrival_files_share_a_batch(spark, tmp_path):
+    fields = ST.ARRIVAL_SCHEMA.fields
+    rows = spark.range(20).select(*[(F.col("id") if f.name == "submission_id" else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
+    rows.withColumn("Ticket_ID", F.concat(F.lit("T"), "submission_id")).repartition(20).write.parquet(f"{tmp_path}/arrivals")
+    kept = ST.keep_first_received(spark, f"{tmp_path}/arrivals", f"{tmp_path}/kept")
+    assert kept.count() == 20
+    assert [d for d in os.listdir(f"{tmp_path}/kept/changes") if d.startswith("batch=")] == ["batch=0"]
