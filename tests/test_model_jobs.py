@@ -8,6 +8,7 @@ import pytest
 from conftest import data_root
 from pyspark.sql import functions as F
 
+from triagelens.config import BoostingParams
 from triagelens.operators import evaluation, model
 from triagelens.plans import jobs, model_jobs
 
@@ -70,3 +71,23 @@ def test_a_failed_candidate_leaves_the_current_model(spark, source, monkeypatch)
     assert not rows["current"]["published"] and rows["current"]["train_rows"] == before["train_rows"]
     assert rows["candidate"]["scored_rows"] == rows["current"]["scored_rows"] > 0
     assert jobs.train_mismatch_model(spark, source).first() == before
+
+
+SMALL_MODEL = BoostingParams(trees=3, depth=2)
+
+
+def counted(monkeypatch, owner, name: str) -> list:
+    """Calls of a function from now on, which still does its work."""
+    calls, own = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *args, **more: (calls.append(args), own(*args, **more))[1])
+    return calls
+
+
+def test_an_audit_labels_history_once(spark, source, monkeypatch):
+    def train(spark, source_dir, split, fitted, cfg):
+        return model.train(split, fitted, cfg, params=SMALL_MODEL)
+
+    monkeypatch.setattr(jobs, "fitted_model", train, raising=False)
+    calls = counted(monkeypatch, jobs.L, "pseudo_labels")
+    audit = jobs.full_audit_run(spark, source).first()
+    assert len(calls) == 1 and audit["tickets"] == jobs.read_history(spark, source).count()
