@@ -91,3 +91,10 @@ def test_an_audit_labels_history_once(spark, source, monkeypatch):
     calls = counted(monkeypatch, jobs.L, "pseudo_labels")
     audit = jobs.full_audit_run(spark, source).first()
     assert len(calls) == 1 and audit["tickets"] == jobs.read_history(spark, source).count()
+
+
+def test_an_ablation_study_stores_history_once(spark, source, monkeypatch):
+    monkeypatch.setattr(jobs, "ABLATION_MODEL", SMALL_MODEL)
+    calls = counted(monkeypatch, jobs.X, "stored")
+    assert {r["variant"] for r in jobs.ablation_study(spark, source).collect()} == {"text_only", "time_only", "fused"}
+    assert len(calls) == 1
