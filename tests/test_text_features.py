@@ -89,3 +89,9 @@ def test_words_are_runs_of_letters_digits_and_underscores(tickets, monkeypatch):
         assert FE.word_lists(pa.array(["cut", *texts])[1:], shortest).to_pylist() == words
     assert FE.word_lists(pa.array([], pa.string())).to_pylist() == []
     assert "regexp" not in plan_of(FE.word_ngrams(tickets))
+
+
+def test_words_of_one_field_are_counted_alone(tickets):
+    alone = FE.word_ngrams(tickets, FE.TEXT_FIELDS[:1])
+    assert sorted(alone.collect()) == sorted(FE.word_ngrams(tickets).where("field = 'subject'").collect())
+    assert "coalesce(Ticket_Description" not in plan_of(alone)
