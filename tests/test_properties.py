@@ -124,6 +124,12 @@ def test_neighbours_match_brute_force(spark, region_vectors):
         assert have == want, i
 
 
+def test_regions_are_searched_by_tasks_of_their_own(spark):
+    plan = SA.distinct_vector_neighbours(_vectors(spark)[0], region_vectors=10)._jdf.queryExecution().executedPlan().toString()
+    # Small regions would otherwise be put together in one task.
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_neighbours_of_a_ticket_with_several_rows(spark):
     rows = [("A", [0.0]), ("A", [0.0]), ("A", [1.0]), ("B", [0.0]), ("C", [5.0])]
     vectors = spark.createDataFrame(rows, "Ticket_ID string, vec array<double>")
