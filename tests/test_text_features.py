@@ -91,6 +91,16 @@ def test_words_are_runs_of_letters_digits_and_underscores(tickets, monkeypatch):
     assert "regexp" not in plan_of(FE.word_ngrams(tickets))
 
 
+def test_one_search_gives_all_signals_of_a_ticket(spark):
+    rows = [("Crash", "crashes"), ("data", "loss, not working"), ("", ""), ("ÜBER down", "how to\nescalate: down"), (None, "500 demo")]
+    texts = spark.createDataFrame([*rows, ("request", None)], "Ticket_Subject string, Ticket_Description string")
+    apart = L.with_keyword_scores(texts).withColumns(L.phrase_columns())
+    together = L.with_text_signals(texts)
+    names = ["kw_sub", "kw_desc", "kw_total", "text_sev", "matched_urgency", "matched_esc"]
+    assert together.select(names).collect() == apart.select(names).collect()
+    assert plan_of(together.select(names)).count("lower(") == 2
+
+
 def test_words_of_one_field_are_counted_alone(tickets):
     alone = FE.word_ngrams(tickets, FE.TEXT_FIELDS[:1])
     assert sorted(alone.collect()) == sorted(FE.word_ngrams(tickets).where("field = 'subject'").collect())
