@@ -14,6 +14,7 @@ from __future__ import annotations
 import itertools
 import os
 import re
+import string
 from array import array
 
 import numpy as np
@@ -28,8 +29,8 @@ LONGEST_REMEMBERED = 48
 # How byte-level vocabularies write a space.
 SPACE = "\u0120"
 
-# Letters, then punctuation that no contraction or special token can begin in.
-_PUNCTUATED = re.compile(r"(\w+)([^\w\s'<]+)\Z")
+# Punctuation that no word goes on with and no contraction or special token can begin in.
+_ENDINGS = "".join(set(string.punctuation) - set("_'<"))
 _SPACE_AMONG_SPACES = re.compile(r"\s (?:\s|\Z)")
 
 
@@ -68,13 +69,14 @@ class UnitEncoder(dict):
 
     def _new(self, units: list[str]) -> list[bytes]:
         """The ids of units not remembered; their words are, while there is room."""
-        parted = [None if unit.isalpha() else _PUNCTUATED.match(unit) for unit in units]
-        parted = [parts.groups() if parts and parts[1].isalpha() else (unit, "") for unit, parts in zip(units, parted)]
-        endings = {ending: self.whole(ending) for ending in {ending for _, ending in parted}}
-        words = {word for word, _ in parted}.difference(self)
-        spaced = {word for word in words if not word or word[0].isspace()}
-        found = self._ids_of(list(words - spaced)) | {word: self.whole(" " + word) for word in spaced}
-        ids = [(found.get(word) or self[word]) + endings[ending] for word, ending in parted]
+        words = [word if word.isalpha() else unit for word, unit in zip([unit.rstrip(_ENDINGS) for unit in units], units)]
+        endings = [unit[len(word) :] for word, unit in zip(words, units)]
+        ids_of_ending = {ending: self.whole(ending) for ending in set(endings)}
+        # Looked up one by one: a set's difference would go through all that is remembered.
+        new = {word for word in words if word not in self}
+        spaced = {word for word in new if not word or word[0].isspace()}
+        found = self._ids_of(list(new - spaced)) | {word: self.whole(" " + word) for word in spaced}
+        ids = [(found.get(word) or self[word]) + ids_of_ending[ending] for word, ending in zip(words, endings)]
         short = (word for word in found if len(word) <= LONGEST_REMEMBERED)
         self.update((word, found[word]) for word in itertools.islice(short, max(0, self.most - len(self))))
         return ids
@@ -87,7 +89,7 @@ class UnitEncoder(dict):
         first = [self.whole(text.split(" ", 1)[0] if split else text) for text, split in zip(values, by_units)]
         split = pc.split_pattern(pa.array([v if s else "" for v, s in zip(values, by_units)], pa.large_string()), " ")
         coded = split.values.dictionary_encode()
-        units = coded.dictionary.to_pylist()
+        units = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self.get, units))
         new = [at for at, known in enumerate(ids) if known is None]
         for at, found in zip(new, self._new([units[at] for at in new])):
